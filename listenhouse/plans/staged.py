@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenhouse import schemas
-from listenhouse.operators import quality, ranking, star
+from listenhouse.operators import approx, quality, ranking, star
 from listenhouse.sources.warehouse import Warehouse
 from listenhouse.workspace import fresh_location
 
@@ -84,6 +84,22 @@ def top_songs_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_k(_staged_counts(spark, data_dir, count_once=True), 10)
 
 
+def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, songs = read_events(spark, data_dir), read_songs(spark, data_dir)
+    pairs = ranking.staged_pair_counts(events, songs)
+    return approx.weighted_groups(pairs, star.dim_songs(songs), star.dim_artists(songs))
+
+
+def approx_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-min estimates of the measure, within 0.001 of the total per group."""
+    return approx.approx_play_counts(_weighted(spark, data_dir))
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading groups, chosen with the sketch and confirmed by exact counts."""
+    return approx.approx_top(_weighted(spark, data_dir), 10)
+
+
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.unmatched_plays(read_events(spark, data_dir), read_songs(spark, data_dir))
 
