@@ -62,6 +62,8 @@ def compact_events(
     quarantine: str,
     files: int | None = None,
     by_file_date: bool = False,
+    load_paths: Sequence[str] | None = None,
+    load_quarantine: str | None = None,
 ) -> None:
     """Compact the event tree into JSON lines under ``out`` and quarantine bad lines.
 
@@ -69,28 +71,49 @@ def compact_events(
     ``event_day`` set from the file name. With ``by_file_date`` the output has one
     folder per file date (``event_year=2025/event_month=12/event_day=05``), text parts
     kept with their leading zeros; each date is written by as few tasks as adaptive
-    rebalancing allows, splitting only oversized dates.
+    rebalancing allows, splitting only oversized dates. With ``load_paths`` and
+    ``load_quarantine``, records that would fail the typed load are quarantined from
+    the same scan, so the tree is read and parsed once.
     """
     lines = raw_files.read_event_files(spark, tree).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        records = raw_files.with_file_date(raw_files.dated_lines(lines))
+        dated = raw_files.dated_lines(lines)
+        records = raw_files.with_file_date(dated)
         if by_file_date:
             parts = list(schemas.FILE_DATE_COLUMNS)
             compaction.write_records(records.hint("rebalance", *parts), out, files, partition_by=parts)
         else:
             compaction.write_records(records, out, files)
         compaction.write_quarantine(raw_files.line_rejects(lines), quarantine)
+        if load_paths is not None and load_quarantine:
+            rules = typed_load.event_rules(list(load_paths))
+            bad = typed_load.load_rejects(dated, rules, ["file_path", "line_number"], record_col="_v")
+            compaction.write_quarantine(bad, load_quarantine)
     finally:
         lines.unpersist()
 
 
-def compact_songs(spark: SparkSession, tree: str, out: str, quarantine: str, files: int | None = None) -> None:
-    """Compact the song tree, one document per line, and quarantine bad files."""
+def compact_songs(
+    spark: SparkSession,
+    tree: str,
+    out: str,
+    quarantine: str,
+    files: int | None = None,
+    load_quarantine: str | None = None,
+) -> None:
+    """Compact the song tree, one document per line, and quarantine bad files.
+
+    With ``load_quarantine``, documents that would fail the typed load are
+    quarantined from the same scan.
+    """
     docs = raw_files.read_song_files(spark, tree).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        records = raw_files.scan_documents(docs).select(F.col("document").alias("record"))
-        compaction.write_records(records, out, files)
+        scanned = raw_files.scan_documents(docs)
+        compaction.write_records(scanned.select(F.col("document").alias("record")), out, files)
         compaction.write_quarantine(raw_files.document_rejects(docs), quarantine)
+        if load_quarantine:
+            bad = typed_load.load_rejects(scanned, typed_load.song_rules(), ["file_path"], record_col="document")
+            compaction.write_quarantine(bad, load_quarantine)
     finally:
         docs.unpersist()
 
@@ -127,6 +150,8 @@ def compact_raw_trees(
     events_quarantine: str,
     songs_quarantine: str,
     files: int | None = None,
+    load_paths: Sequence[str] | None = None,
+    load_quarantines: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Compact both trees, each skipped when its output exists.
 
@@ -141,9 +166,14 @@ def compact_raw_trees(
         written = not compaction.skip_if_present(spark, out)
         if written:
             if name == "events":
-                compact_events(spark, tree, out, quarantine, files)
+                compact_events(
+                    spark, tree, out, quarantine, files,
+                    load_paths=load_paths, load_quarantine=load_quarantines[0] if load_quarantines else None,
+                )
             else:
-                compact_songs(spark, tree, out, quarantine, files)
+                compact_songs(
+                    spark, tree, out, quarantine, files, load_quarantine=load_quarantines[1] if load_quarantines else None
+                )
             rejected = spark.read.parquet(quarantine).count()
         elif name == "events":
             rejected = raw_files.line_rejects(raw_files.read_event_files(spark, tree)).count()
@@ -238,11 +268,10 @@ def raw_to_staging(
         f"{work}/rejects/event_lines",
         f"{work}/rejects/song_documents",
         files,
+        load_paths=paths,
+        load_quarantines=(f"{work}/rejects/event_loads", f"{work}/rejects/song_loads"),
     )
-    compaction.write_quarantine(event_load_rejects(spark, event_tree, paths), f"{work}/rejects/event_loads")
-    compaction.write_quarantine(song_load_rejects(spark, song_tree), f"{work}/rejects/song_loads")
-    wh.append("log_data", load_events(spark, f"{work}/events", paths))
-    wh.append("song_data", load_songs(spark, f"{work}/songs"))
+    wh.append_all({"log_data": load_events(spark, f"{work}/events", paths), "song_data": load_songs(spark, f"{work}/songs")})
     rejected = {
         "log_data": spark.read.parquet(f"{work}/rejects/event_lines").count()
         + spark.read.parquet(f"{work}/rejects/event_loads").count(),

@@ -109,8 +109,7 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None:
     """Append staged events to ``log_data`` and songs to ``song_data``."""
-    wh.append("log_data", events)
-    wh.append("song_data", songs)
+    wh.append_all({"log_data": events, "song_data": songs})
 
 
 def build_star_schema_into(wh: Warehouse) -> None:

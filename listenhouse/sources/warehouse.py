@@ -10,6 +10,7 @@ staging, exactly like repeated ``INSERT INTO ... SELECT``.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,9 +114,19 @@ class Warehouse:
             rows = rows.repartition(n, F.col(column))
         rows.write.insertInto(self.name(table))
 
-    def append_all(self, frames: dict[str, DataFrame]) -> None:
-        for t, df in frames.items():
-            self.append(t, df)
+    def append_all(self, frames: dict[str, DataFrame], concurrent: bool = True) -> None:
+        """Append several independent results; their jobs run side by side by default.
+
+        Spark schedules jobs submitted from separate threads concurrently, so small
+        inserts fill idle executor slots instead of waiting for each other.
+        """
+        if not concurrent or len(frames) < 2:
+            for t, df in frames.items():
+                self.append(t, df)
+            return
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            for f in [pool.submit(self.append, t, df) for t, df in frames.items()]:
+                f.result()
 
     # -- reads ------------------------------------------------------------------
 
