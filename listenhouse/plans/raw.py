@@ -75,7 +75,8 @@ def compact_events(
     ``load_quarantine``, records that would fail the typed load are quarantined from
     the same scan, so the tree is read and parsed once.
     """
-    lines = raw_files.read_event_files(spark, tree).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed once, then read by the record write and by both quarantines.
+    lines = raw_files.classified_lines(raw_files.read_event_files(spark, tree)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dated = raw_files.dated_lines(lines)
         records = raw_files.with_file_date(dated)
@@ -106,7 +107,7 @@ def compact_songs(
     With ``load_quarantine``, documents that would fail the typed load are
     quarantined from the same scan.
     """
-    docs = raw_files.read_song_files(spark, tree).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = raw_files.classified_documents(raw_files.read_song_files(spark, tree)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scanned = raw_files.scan_documents(docs)
         compaction.write_records(scanned.select(F.col("document").alias("record")), out, files)

@@ -91,7 +91,14 @@ def file_date_parts(file_path: Column) -> Column:
     return F.split(F.replace(base, F.lit(EVENT_FILE_SUFFIX), F.lit("")), "-", -1)
 
 
-def _classified_lines(lines: DataFrame) -> DataFrame:
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Event lines with their parse (``_v``, ``_json``, ``_state``) and file-date parts.
+
+    Compute this once and derive both the valid records (``dated_lines``) and the
+    rejects (``line_rejects``) from it, so each line is parsed once.
+    """
+    if "_state" in lines.columns:
+        return lines
     c = classify_json(lines, "line")
     parts = file_date_parts(F.col("file_path"))
     return c.withColumn("_parts", parts).withColumn("_dated", F.size("_parts") == 3)
@@ -107,9 +114,10 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     """Valid event lines of files with a three-part date name, with the parsed record.
 
     Columns: ``file_path, line_number, _v`` and the text parts ``event_year``,
-    ``event_month``, ``event_day`` (unchecked, leading zeros kept).
+    ``event_month``, ``event_day`` (unchecked, leading zeros kept). Accepts raw or
+    already classified lines.
     """
-    c = _classified_lines(lines).where((F.col("_state") == "object") & F.col("_dated"))
+    c = classified_lines(lines).where((F.col("_state") == "object") & F.col("_dated"))
     return c.select(
         "file_path",
         "line_number",
@@ -128,9 +136,9 @@ def line_rejects(lines: DataFrame) -> DataFrame:
 
     ``bad_file_name`` (the name does not give three date parts; every non-blank line
     of that file), ``malformed`` (not exactly one strict JSON value) or
-    ``not_an_object``.
+    ``not_an_object``. Accepts raw or already classified lines.
     """
-    c = _classified_lines(lines).where(F.col("_state") != "blank")
+    c = classified_lines(lines).where(F.col("_state") != "blank")
     reason = (
         F.when(~F.col("_dated"), F.lit("bad_file_name"))
         .when(F.col("_state").isin("malformed", "trailing"), F.lit("malformed"))
@@ -153,15 +161,20 @@ def with_file_date(dated: DataFrame) -> DataFrame:
     return dated.withColumn("record", F.to_json(F.map_concat(kept, date_map)))
 
 
+def classified_documents(files: DataFrame) -> DataFrame:
+    """Song files with their parse; derive documents and rejects from one pass."""
+    return files if "_state" in files.columns else classify_json(files, "body")
+
+
 def scan_documents(files: DataFrame) -> DataFrame:
     """Song files holding exactly one JSON object, as ``(file_path, document)``."""
-    c = classify_json(files, "body")
+    c = classified_documents(files)
     return c.where(F.col("_state") == "object").select("file_path", F.col("_json").alias("document"))
 
 
 def document_rejects(files: DataFrame) -> DataFrame:
     """Non-empty song files that are not exactly one JSON object, with a reason."""
-    c = classify_json(files, "body").where(~F.col("_state").isin("blank", "object"))
+    c = classified_documents(files).where(~F.col("_state").isin("blank", "object"))
     simple = c.where(F.col("_state") != "trailing").select(
         "file_path", F.when(F.col("_state") == "malformed", "malformed").otherwise("not_an_object").alias("reason")
     )
