@@ -12,6 +12,7 @@ import os
 import tempfile
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -85,3 +86,36 @@ def assert_same_bag(spark_df, con, sql):
     right = bag(duck_rows(con, sql))
     assert len(left) == len(right), (len(left), len(right))
     assert left == right
+
+
+def write_file(root: str, rel: str, text: str) -> None:
+    target = os.path.join(root, rel)
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with open(target, "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+
+
+@pytest.fixture(scope="session")
+def raw_tables(sf):
+    """The raw trees of the test tables as Python rows: lines and whole files."""
+    lines = pq.read_table(f"{sf}/event_lines.parquet").to_pylist()
+    files = pq.read_table(f"{sf}/song_files.parquet").to_pylist()
+    return (
+        [(r["file_path"], r["line_number"], r["line"]) for r in lines],
+        [(r["file_path"], r["body"]) for r in files],
+    )
+
+
+@pytest.fixture(scope="session")
+def trees(raw_tables, tmp_path_factory):
+    """The raw trees written as files: ``(event tree, song tree)``."""
+    root = str(tmp_path_factory.mktemp("trees"))
+    lines, files = raw_tables
+    by_file: dict[str, dict[int, str]] = {}
+    for f, n, line in lines:
+        by_file.setdefault(f, {})[n] = line
+    for f, numbered in by_file.items():
+        write_file(root, f, "\n".join(numbered.get(i, "") for i in range(1, max(numbered) + 1)) + "\n")
+    for f, body in files:
+        write_file(root, f, body)
+    return f"{root}/log_data", f"{root}/song_data"

@@ -11,9 +11,8 @@ import os
 from decimal import Decimal
 
 import brute
-import pyarrow.parquet as pq
 import pytest
-from conftest import bag
+from conftest import bag, write_file
 
 from listenhouse.plans import raw
 from listenhouse.sources import compaction, raw_files, typed_load
@@ -38,37 +37,6 @@ def parsed(text: str):
     return json.loads(text, parse_float=Decimal)
 
 
-def _write(root: str, rel: str, text: str) -> None:
-    target = os.path.join(root, rel)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with open(target, "w", encoding="utf-8", newline="") as fh:
-        fh.write(text)
-
-
-@pytest.fixture(scope="module")
-def raw_tables(sf):
-    lines = pq.read_table(f"{sf}/event_lines.parquet").to_pylist()
-    files = pq.read_table(f"{sf}/song_files.parquet").to_pylist()
-    return (
-        [(r["file_path"], r["line_number"], r["line"]) for r in lines],
-        [(r["file_path"], r["body"]) for r in files],
-    )
-
-
-@pytest.fixture(scope="module")
-def trees(raw_tables, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("trees"))
-    lines, files = raw_tables
-    by_file: dict[str, dict[int, str]] = {}
-    for f, n, line in lines:
-        by_file.setdefault(f, {})[n] = line
-    for f, numbered in by_file.items():
-        _write(root, f, "\n".join(numbered.get(i, "") for i in range(1, max(numbered) + 1)) + "\n")
-    for f, body in files:
-        _write(root, f, body)
-    return f"{root}/log_data", f"{root}/song_data"
-
-
 def test_scan_event_lines(spark, trees, raw_tables):
     got = raw.scan_event_lines(spark, trees[0]).collect()
     want = brute.scan_lines(raw_tables[0])
@@ -189,7 +157,7 @@ ODD_SONGS = {
 def odd_trees(tmp_path_factory):
     root = str(tmp_path_factory.mktemp("odd"))
     for rel, text in {**ODD_EVENTS, **ODD_SONGS}.items():
-        _write(root, rel, text)
+        write_file(root, rel, text)
     return f"{root}/log_data", f"{root}/song_data"
 
 
