@@ -184,6 +184,13 @@ def bucketed_star_tables(spark: SparkSession, data_dir: str, buckets: int = 8) -
     return keys.join(wh.row_counts(keyed), "table_name").select("table_name", "bucket_column", "row_count")
 
 
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and recreate the seven tables of a loaded warehouse; all come back empty."""
+    wh = staged_warehouse(spark, data_dir)
+    wh.reset()
+    return wh.row_counts()
+
+
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = staged_warehouse(spark, data_dir)
     return quality.catalog_columns(spark, wh.database)
@@ -251,3 +258,136 @@ def row_invariants(wh: Warehouse) -> DataFrame:
 
 def star_row_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_invariants(staged_warehouse(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over play_log and song_catalog: the seven warehouse tables
+# after one clean build, as common table expressions, and the checks over them.
+_WAREHOUSE_CTES = f"""
+WITH log_data AS (SELECT * FROM play_log),
+song_data AS (SELECT * FROM song_catalog),
+fact_songplays AS ({star.FACT_SONGPLAYS_SQL}),
+dim_users AS ({star.DIM_USERS_SQL}),
+dim_songs AS ({star.DIM_SONGS_SQL}),
+dim_artists AS ({star.DIM_ARTISTS_SQL}),
+dim_time AS ({star.DIM_TIME_SQL})
+"""
+
+
+def _counts_sql(tables) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}" for t in tables)
+
+
+def _profile_sql() -> str:
+    parts = []
+    for t, schema in schemas.TABLES.items():
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+                f"(count(*) - count({f.name}))::BIGINT AS null_count, count({f.name})::BIGINT AS non_null_count FROM {t}"
+            )
+    return " UNION ALL ".join(parts)
+
+
+BUILD_STAR_SCHEMA_SQL = _WAREHOUSE_CTES + _counts_sql(schemas.STAR_TABLES)
+
+COUNT_CHECK_SQL = (
+    _WAREHOUSE_CTES
+    + f"SELECT table_name, row_count, row_count <> 0 AS passed FROM ({_counts_sql(schemas.TABLES)})"
+)
+
+NULL_CHECK_SQL = (
+    _WAREHOUSE_CTES
+    + "SELECT table_name, column_name, null_count, non_null_count, "
+    + "null_count * 0.2 < null_count + non_null_count AS passed, "
+    + "(null_count + non_null_count > 0 AND null_count <= 0.2 * (null_count + non_null_count)) AS within_threshold "
+    + f"FROM ({_profile_sql()})"
+)
+
+NULL_THRESHOLD_CHECK_SQL = (
+    _WAREHOUSE_CTES
+    + "SELECT table_name, column_name, "
+    + "CASE WHEN null_count + non_null_count > 0 THEN null_count / (null_count + non_null_count) END::DOUBLE AS null_ratio, "
+    + "(null_count + non_null_count > 0 AND null_count <= 0.05 * (null_count + non_null_count)) AS within_threshold "
+    + f"FROM ({_profile_sql()})"
+)
+
+CATALOG_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name" for t, s in schemas.TABLES.items() for f in s.fields
+)
+
+RESET_TABLES_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, 0::BIGINT AS row_count" for t in schemas.TABLES)
+
+BUCKETED_STAR_TABLES_SQL = (
+    _WAREHOUSE_CTES
+    + "SELECT c.table_name, k.bucket_column, c.row_count FROM ("
+    + _counts_sql(schemas.DISTRIBUTION_KEYS)
+    + ") c JOIN (VALUES "
+    + ", ".join(f"('{t}', '{k}')" for t, k in schemas.DISTRIBUTION_KEYS.items())
+    + ") k(table_name, bucket_column) USING (table_name)"
+)
+
+APPEND_RERUN_SQL = (
+    _WAREHOUSE_CTES
+    + "SELECT table_name, row_count AS first_count, "
+    + "(CASE WHEN table_name IN ('log_data', 'song_data') THEN 2 "
+    + "WHEN table_name = 'fact_songplays' THEN 5 ELSE 3 END * row_count)::BIGINT AS row_count "
+    + f"FROM ({_counts_sql(schemas.TABLES)})"
+)
+
+STAR_ROW_INVARIANTS_SQL = (
+    _WAREHOUSE_CTES
+    + """
+, c AS (SELECT
+    (SELECT count(*) FROM log_data) AS log_rows, (SELECT count(*) FROM song_data) AS song_rows,
+    (SELECT count(*) FROM dim_time) AS time_rows, (SELECT count(*) FROM dim_songs) AS songs_rows,
+    (SELECT count(*) FROM dim_artists) AS artists_rows, (SELECT count(*) FROM dim_users) AS users_rows,
+    (SELECT count(*) FROM fact_songplays) AS fact_rows,
+    (SELECT count(*) FROM play_log WHERE userid IS NOT NULL AND page = 'NextSong' AND status = 200) AS plays,
+    (SELECT count(*) FROM play_log e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name) AS matches)
+SELECT law, expected::BIGINT AS expected, actual::BIGINT AS actual,
+       CASE WHEN law = 'dim_users_rows_at_most' THEN actual <= expected ELSE actual = expected END AS holds
+FROM (
+  SELECT 'dim_time_rows' AS law, log_rows AS expected, time_rows AS actual FROM c
+  UNION ALL SELECT 'dim_songs_rows', song_rows, songs_rows FROM c
+  UNION ALL SELECT 'dim_artists_rows', song_rows, artists_rows FROM c
+  UNION ALL SELECT 'dim_users_rows_at_most', log_rows, users_rows FROM c
+  UNION ALL SELECT 'dim_users_rows', plays, users_rows FROM c
+  UNION ALL SELECT 'fact_rows', matches, fact_rows FROM c)
+"""
+)
+
+
+def report_sql(verdict_column: str) -> str:
+    """Reference SQL of the report lines with the given null verdict."""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY section, part, t, c) AS INTEGER) AS line_number, line FROM (
+  SELECT * FROM (VALUES
+    (0, 0, '', '', '# Data Quality Report'), (1, 0, '', '', '# Count Check'),
+    (1, 1, '', '', '|Table|Count|Passed|'), (1, 2, '', '', '|-----|-----|------|'),
+    (2, 0, '', '', '# Null Check'), (2, 1, '', '', '|Table|Column|Null|Non-Null|Passed|'),
+    (2, 2, '', '', '|-----|------|----|--------|------|')) v(section, part, t, c, line)
+  UNION ALL
+  SELECT 1, 3, table_name, '', '|' || table_name || '|' || row_count || '|' ||
+         CASE WHEN passed THEN 'True' ELSE 'False' END || '|' FROM ({COUNT_CHECK_SQL})
+  UNION ALL
+  SELECT 2, 3, table_name, column_name, '|' || table_name || '|' || column_name || '|' || null_count || '|' ||
+         non_null_count || '|' || CASE WHEN {verdict_column} THEN 'True' ELSE 'False' END || '|'
+  FROM ({NULL_CHECK_SQL}))
+"""
+
+
+QUALITY_REPORT_SQL = report_sql("within_threshold")
+AUDIT_TABLES_SQL = report_sql("passed")
+
+STREAM_NULL_PROFILE_SQL = (
+    "WITH log_data AS (SELECT * FROM play_log) SELECT table_name, column_name, null_count, non_null_count, "
+    + "null_count * 0.2 < null_count + non_null_count AS passed, "
+    + "(null_count + non_null_count > 0 AND null_count <= 0.2 * (null_count + non_null_count)) AS within_threshold "
+    + "FROM ("
+    + " UNION ALL ".join(
+        f"SELECT 'log_data' AS table_name, '{f.name}' AS column_name, (count(*) - count({f.name}))::BIGINT AS null_count, "
+        f"count({f.name})::BIGINT AS non_null_count FROM log_data"
+        for f in schemas.LOG_DATA.fields
+    )
+    + ")"
+)
