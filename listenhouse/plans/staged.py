@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from listenhouse import schemas
 from listenhouse.operators import approx, quality, ranking, star
 from listenhouse.sources.warehouse import Warehouse
-from listenhouse.workspace import fresh_location
+from listenhouse.workspace import checkpoint_root, fresh_location
 
 EVENTS_TABLE = "play_log"
 SONGS_TABLE = "song_catalog"
@@ -85,9 +85,15 @@ def top_songs_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-id partial measures, materialized once in the shared checkpoint folder.
+
+    The sketch, the group list and the exact recount all read them; the rows are
+    bounded by the catalog's id combinations, not by the number of events.
+    """
+    checkpoint_root(spark)
     events, songs = read_events(spark, data_dir), read_songs(spark, data_dir)
     pairs = ranking.staged_pair_counts(events, songs)
-    return approx.weighted_groups(pairs, star.dim_songs(songs), star.dim_artists(songs))
+    return approx.weighted_groups(pairs, star.dim_songs(songs), star.dim_artists(songs)).checkpoint(eager=True)
 
 
 def approx_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:

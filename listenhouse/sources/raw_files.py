@@ -173,11 +173,15 @@ def scan_documents(files: DataFrame) -> DataFrame:
 
 
 def document_rejects(files: DataFrame) -> DataFrame:
-    """Non-empty song files that are not exactly one JSON object, with a reason."""
+    """Non-empty song files that are not exactly one JSON object, with a reason.
+
+    One pass: the filter keeps only rejected files, so the Python classifier that
+    tells several documents from trailing garbage sees those rows alone.
+    """
     c = classified_documents(files).where(~F.col("_state").isin("blank", "object"))
-    simple = c.where(F.col("_state") != "trailing").select(
-        "file_path", F.when(F.col("_state") == "malformed", "malformed").otherwise("not_an_object").alias("reason")
+    reason = (
+        F.when(F.col("_state") == "malformed", F.lit("malformed"))
+        .when(F.col("_state") == "not_an_object", F.lit("not_an_object"))
+        .otherwise(document_reason_udf("body"))
     )
-    # A first value followed by more text: several documents, or garbage after one.
-    followed = c.where(F.col("_state") == "trailing").select("file_path", document_reason_udf("body").alias("reason"))
-    return simple.unionByName(followed)
+    return c.select("file_path", reason.alias("reason"))
