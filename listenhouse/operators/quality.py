@@ -189,15 +189,29 @@ def report_lines(counts: DataFrame, nulls: DataFrame, verdict_column: str = "pas
     return lines.select(F.row_number().over(order).cast("int").alias("line_number"), "line")
 
 
+MAX_REPORT_LINES = 1_000_000
+"""Sanity bound on report size: one line per table and per column, plus seven."""
+
+
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write the report as one text file under ``path``, replacing any previous report."""
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("line_number")
-        .select("line")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    """Write the report as the single text file ``path``, rewriting it if present.
+
+    The report has one line per table and per column of the catalog, so it is
+    small enough to assemble on the driver and write as one file, like any report.
+    """
+    rows = lines.orderBy("line_number").select("line").limit(MAX_REPORT_LINES + 1).collect()
+    if len(rows) > MAX_REPORT_LINES:
+        raise ValueError(f"report exceeds {MAX_REPORT_LINES} lines")
+    text = "".join(r["line"] + "\n" for r in rows)
+    spark = lines.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -232,12 +232,12 @@ def audit(spark: SparkSession, database: str, report_path: str, verdict_column:
 
 def quality_report(spark: SparkSession, data_dir: str, verdict_column: str = "within_threshold") -> DataFrame:
     wh = staged_warehouse(spark, data_dir)
-    return audit(spark, wh.database, fresh_location(spark, "report"), verdict_column)
+    return audit(spark, wh.database, fresh_location(spark, "report") + ".md", verdict_column)
 
 
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = staged_warehouse(spark, data_dir)
-    return audit(spark, wh.database, fresh_location(spark, "report"), "passed")
+    return audit(spark, wh.database, fresh_location(spark, "report") + ".md", "passed")
 
 
 def row_invariants(wh: Warehouse) -> DataFrame:

@@ -174,15 +174,18 @@ def test_count_and_null_checks(spark, built):
 
 
 def test_report_layout(spark, built, tmp_path):
-    lines = staged.audit(spark, built.database, str(tmp_path / "report"))
+    lines = staged.audit(spark, built.database, str(tmp_path / "report.md"))
     text = [r.line for r in lines.orderBy("line_number").collect()]
     assert len(text) == 73
     assert text[:4] == ["# Data Quality Report", "# Count Check", "|Table|Count|Passed|", "|-----|-----|------|"]
     assert text[4] == "|dim_artists|5|True|" and text[11] == "# Null Check"
     assert text[14] == "|dim_artists|artist_id|0|5|True|"
-    again = staged.audit(spark, built.database, str(tmp_path / "report"), "within_threshold")
+    again = staged.audit(spark, built.database, str(tmp_path / "report.md"), "within_threshold")
     assert again.count() == 73
-    assert [p for p in os.listdir(tmp_path / "report") if p.endswith(".txt")].__len__() == 1
+    assert os.path.isfile(tmp_path / "report.md")
+    assert (tmp_path / "report.md").read_text(encoding="utf-8").splitlines() == [
+        r.line for r in again.orderBy("line_number").collect()
+    ]
 
 
 def test_buckets_hold_one_file_each(spark, built):
