@@ -211,3 +211,11 @@ def test_rerun_appends(spark, events, songs):
     }
     laws = {r.law: r.holds for r in staged.row_invariants(wh).collect()}
     assert laws["dim_users_rows_at_most"]
+
+
+def test_null_profile_scans_each_table_once(spark, built):
+    profile = quality.null_profile(spark, built.database)
+    profile.write.format("noop").mode("overwrite").save()
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(quality.catalog_tables(spark, built.database)) == 7
+    assert "CartesianProduct" not in plan and "EvalPython" not in plan
