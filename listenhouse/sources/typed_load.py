@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from listenhouse import schemas
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_WHOLE_TEXT = r"^-?[0-9]+(\.0+)?$"
 
 
 @dataclass(frozen=True)
@@ -92,42 +91,47 @@ def _extract(i: int, rule: ColumnRule) -> list[Column]:
     return [x.alias(f"_x{i}")]
 
 
-def _describe(i: int) -> list[Column]:
+def _describe(i: int, rule: ColumnRule) -> list[Column]:
+    """The JSON type of column ``i``'s value, and only the forms its type rule reads."""
     x = F.col(f"_x{i}")
-    return [
-        F.schema_of_variant(x).alias(f"_k{i}"),
-        F.try_variant_get(x, "$", "string").alias(f"_t{i}"),
-        F.try_variant_get(x, "$", "double").alias(f"_d{i}"),
-    ]
+    kind = F.schema_of_variant(x)
+    integral = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL")
+    floating = kind.isin("DOUBLE", "FLOAT")
+    out = [kind.alias(f"_k{i}")]
+    if isinstance(rule.data_type, T.DecimalType):
+        out.append(F.when(integral | floating, F.try_variant_get(x, "$", rule.data_type.simpleString())).alias(f"_t{i}"))
+        out.append(F.lit(None).cast("double").alias(f"_d{i}"))
+        return out
+    wants_text = (kind == "STRING") | integral if isinstance(rule.data_type, T.StringType) else integral
+    out.append(F.when(wants_text, F.try_variant_get(x, "$", "string")).alias(f"_t{i}"))
+    # Floating-point JSON values are rare; their double form is only read for them.
+    out.append(F.when(floating, F.try_variant_get(x, "$", "double")).alias(f"_d{i}"))
+    return out
 
 
 def _coerce(i: int, rule: ColumnRule) -> tuple[Column, Column]:
     """``(value, fails)`` for column ``i`` from its extracted and described forms."""
     x, kind, text, as_double = F.col(f"_x{i}"), F.col(f"_k{i}"), F.col(f"_t{i}"), F.col(f"_d{i}")
-    integral = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL")
+    # Parsed decimals carry no trailing zeros, so scale 0 means a whole number.
+    whole = kind.isin(*_INTEGRAL) | (kind.startswith("DECIMAL") & kind.endswith(",0)"))
     floating = kind.isin("DOUBLE", "FLOAT")
-    number = integral | floating
     whole_float = (
         floating & (as_double == F.floor(as_double)) & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(9.2e18))
     )
-    whole_text = F.regexp_replace(text, r"\.0+$", "")
     present = x.isNotNull() & (kind != "VOID")
     dt = rule.data_type
     if isinstance(dt, T.StringType):
         value = (
-            F.when(kind == "STRING", text)
-            .when(integral & text.rlike(_WHOLE_TEXT), whole_text)
+            F.when((kind == "STRING") | whole, text)
             .when(whole_float, as_double.cast("decimal(38,0)").cast("string"))
         )
         fails = present & (value.isNull() | (F.octet_length(value) > F.lit(rule.max_bytes or 1 << 30)))
     elif isinstance(dt, (T.IntegerType, T.LongType)):
         target = dt.simpleString()
-        value = F.when(integral & text.rlike(_WHOLE_TEXT), whole_text.try_cast(target)).when(
-            whole_float, as_double.try_cast(target)
-        )
+        value = F.when(whole, text.try_cast(target)).when(whole_float, as_double.try_cast(target))
         fails = present & value.isNull()
     elif isinstance(dt, T.DecimalType):
-        value = F.when(number, F.try_variant_get(x, "$", dt.simpleString()))
+        value = text
         fails = present & value.isNull()
     else:
         raise TypeError(f"no load rule for {dt}")
@@ -147,7 +151,7 @@ def typed_records(df: DataFrame, record_col: str, rules: list[ColumnRule]) -> Da
     n = range(len(rules))
     step = df.withColumn("_rec", v)
     step = step.select(*keep, *[c for i, r in enumerate(rules) for c in _extract(i, r)])
-    step = step.select(*keep, *[f"_x{i}" for i in n], *[c for i in n for c in _describe(i)])
+    step = step.select(*keep, *[f"_x{i}" for i in n], *[c for i, r in enumerate(rules) for c in _describe(i, r)])
     values, failures = [], []
     for i, r in enumerate(rules):
         val, bad = _coerce(i, r)
