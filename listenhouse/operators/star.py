@@ -94,22 +94,89 @@ def _text_equal(left: Column, right: Column, ignore_trailing_spaces: bool) -> Co
     return left == right
 
 
+HOT_TEXT_SHARE = 0.001
+"""A ``(song, artist)`` text with at least this share of all events is split."""
+
+HOT_SPLITS = 32
+"""Tasks that share the events of one hot text."""
+
+
+def hot_texts(events: DataFrame, share: float = HOT_TEXT_SHARE) -> list[tuple[str, str]]:
+    """Text pairs holding at least ``share`` of the events.
+
+    At most ``1 / share`` pairs can qualify, so the list brought to the driver is
+    bounded whatever the data size. The total is the table's row count (free for
+    Parquet); the per-pair counts are one partially aggregated pass.
+    """
+    total = events.count()
+    if total == 0:
+        return []
+    limit = int(1 / share)
+    counts = (
+        events.where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+        .groupBy("song", "artist")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= F.lit(share * total))
+    )
+    return [(r["song"], r["artist"]) for r in counts.limit(limit).collect()]
+
+
+def _salted_sides(e: DataFrame, s: DataFrame, hot: list[tuple[str, str]], splits: int):
+    spark = e.sparkSession
+    keys = spark.createDataFrame(hot, "song string, artist string").withColumn("_hot", F.lit(True))
+    # The hot list is bounded by hot_texts, so broadcasting it is safe.
+    e = e.join(F.broadcast(keys), ["song", "artist"], "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in e.columns if c != "_hot"])
+    e = e.withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(splits))).otherwise(F.lit(0))).drop("_hot")
+    cat_keys = keys.withColumnRenamed("song", "title").withColumnRenamed("artist", "artist_name")
+    s = s.join(F.broadcast(cat_keys), ["title", "artist_name"], "left")
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))
+    s = s.withColumn("_salt", F.explode(salts)).drop("_hot")
+    return e, s
+
+
+def broadcastable(df: DataFrame) -> bool:
+    """True when Spark's size estimate of ``df`` is within the broadcast threshold."""
+    conf = df.sparkSession._jsparkSession.sessionState().conf()
+    threshold = conf.autoBroadcastJoinThreshold()
+    if threshold < 0:
+        return False
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= threshold
+
+
 def match_events(
-    events: DataFrame, songs: DataFrame, ignore_trailing_spaces: bool = False
+    events: DataFrame,
+    songs: DataFrame,
+    ignore_trailing_spaces: bool = False,
+    split_hot: bool | None = None,
 ) -> DataFrame:
     """Every (event, catalog row) pair whose song and artist texts are equal.
 
     An inner equi-join on two keys, compared by code point: case, trailing spaces
     (unless ``ignore_trailing_spaces``) and Unicode form all matter, and NULL keys
     never match. Repeated rows on either side multiply. No page, status or user
-    filter is applied. Hot titles are split across tasks by adaptive skew-join
-    handling instead of landing in one partition.
+    filter is applied.
+
+    Hot texts: when the catalog is too large to broadcast (or with ``split_hot``
+    set), exact matching on batch input spreads the events of each text holding a
+    large share of all events over ``HOT_SPLITS`` salts, and copies only the catalog
+    rows of those texts once per salt; other texts join as they are. A broadcast
+    join needs no such split, and streams rely on per-batch bounds instead.
     """
     e = events.select("ts", "userid", "level", "sessionid", "location", "useragent", "song", "artist")
     s = songs.select("title", "artist_name", "song_id", "artist_id")
+    if split_hot is None:
+        split_hot = not events.isStreaming and not broadcastable(s)
+    salted = split_hot and not ignore_trailing_spaces and not events.isStreaming
+    hot = hot_texts(e) if salted else []
+    if hot:
+        e, s = _salted_sides(e, s, hot, HOT_SPLITS)
     cond = _text_equal(e["song"], s["title"], ignore_trailing_spaces) & _text_equal(
         e["artist"], s["artist_name"], ignore_trailing_spaces
     )
+    if hot:
+        cond = cond & (e["_salt"] == s["_salt"])
     return e.join(s, cond, "inner").select(*[e[c] if c in e.columns else s[c] for c in MATCH_COLUMNS])
 
 

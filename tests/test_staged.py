@@ -72,3 +72,15 @@ def test_plans_avoid_python_and_cartesian(spark, sf):
         plan = q(spark, sf)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_texts_are_split_without_changing_rows(spark, sf):
+    events, songs = staged.read_events(spark, sf), staged.read_songs(spark, sf)
+    hot = star.hot_texts(events)
+    assert 0 < len(hot) <= int(1 / star.HOT_TEXT_SHARE)
+    salted = star.match_events(events, songs, split_hot=True)
+    plain = star.match_events(events, songs, split_hot=False)
+    assert star.broadcastable(songs)
+    assert bag(spark_rows(salted)) == bag(spark_rows(plain))
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
