@@ -223,10 +223,15 @@ def audit(spark: SparkSession, database: str, report_path: str, verdict_column:
     Check results never raise; a failed check prints ``False``. Returns the lines of
     the written report.
     """
-    lines = quality.report_lines(
-        quality.count_check(spark, database), quality.null_check(spark, database), verdict_column
-    )
-    quality.write_report(lines, report_path)
+    # One aggregate per table answers both checks; the profile is one row per column.
+    profile = quality.null_profile(spark, database).persist()
+    try:
+        counts = profile.select("table_name", "row_count").distinct()
+        counts = counts.select("table_name", "row_count", (F.col("row_count") != 0).alias("passed"))
+        lines = quality.report_lines(counts, quality.null_verdicts(profile), verdict_column)
+        quality.write_report(lines, report_path)
+    finally:
+        profile.unpersist()
     return quality.read_report(spark, report_path)
 
 
