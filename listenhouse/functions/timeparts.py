@@ -17,7 +17,7 @@ def _epoch() -> Column:
 def epoch_seconds(ts_ms: Column | str) -> Column:
     """Milliseconds to whole seconds, truncated toward zero (-1500 gives -1)."""
     ms = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
-    # Integral division truncates toward zero, as the warehouse's does; floor would not.
+    # Integral division truncates toward zero (-1500 gives -1); floor would give -2.
     return F.call_function("div", ms.cast("long"), F.lit(1000))
 
 

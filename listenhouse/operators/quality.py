@@ -4,7 +4,7 @@ Tables and columns are discovered from the catalog of one database, never from a
 fixed list. Each table is scanned once: a single aggregate computes its row count
 and the non-NULL count of every column, and the null counts are the difference.
 
-Two null verdicts are offered. ``passed`` is the audit's historical formula,
+Two null verdicts are offered. ``passed`` is the report's established formula,
 ``null_count * 0.2 < null_count + non_null_count``, which any non-empty table
 passes; ``within_threshold`` is the intended rule, at most ``max_null_ratio`` of a
 non-empty table's rows NULL.
@@ -121,7 +121,7 @@ def null_verdicts(profile: DataFrame, max_null_ratio: float = 0.2) -> DataFrame:
 
 
 def null_check(spark: SparkSession, database: str, max_null_ratio: float = 0.2) -> DataFrame:
-    """Null profile of every column with the historical and the intended verdict."""
+    """Null profile of every column with the established and the intended verdict."""
     return null_verdicts(null_profile(spark, database), max_null_ratio)
 
 

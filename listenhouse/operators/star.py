@@ -2,7 +2,7 @@
 
 Each transform is a pure function from staging DataFrames to a DataFrame shaped
 like its target table. None of them deduplicates: the dimensions keep one row per
-staging row (per successful play for users), exactly as the warehouse's inserts do.
+staging row (per successful play for users), just as their inserts select them.
 """
 
 from __future__ import annotations
