@@ -22,7 +22,7 @@ from listenhouse.operators import quality, ranking, star
 from listenhouse.plans import staged
 from listenhouse.sources import raw_files, typed_load
 from listenhouse.sources.warehouse import Warehouse
-from listenhouse.workspace import fresh_location, qualified
+from listenhouse.workspace import checkpoint_root, fresh_location, qualified
 
 # -- sources ----------------------------------------------------------------------
 
@@ -196,7 +196,17 @@ def text_weights(songs: DataFrame) -> DataFrame:
     )
 
 
-def running_play_counts(events: DataFrame, songs: DataFrame) -> DataFrame:
+def fixed_text_weights(songs: DataFrame) -> DataFrame:
+    """``text_weights`` computed once and stored in the checkpoint folder.
+
+    A stream-static join re-reads its static side on every micro-batch; storing the
+    weights (one row per catalog text and group) keeps each batch to a plain join.
+    """
+    checkpoint_root(songs.sparkSession)
+    return text_weights(songs).checkpoint(eager=True)
+
+
+def running_play_counts(events: DataFrame, songs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Streaming ``(title, name, cnt)`` totals of the most-played measure.
 
     Events are matched to the fixed per-text weights (a stream-static join, no
@@ -204,11 +214,8 @@ def running_play_counts(events: DataFrame, songs: DataFrame) -> DataFrame:
     ``(title, name)`` group of the catalog, however long the stream runs.
     """
     played = events.where(F.col("song").isNotNull() & F.col("artist").isNotNull()).select("song", "artist")
-    return (
-        played.join(text_weights(songs), ["song", "artist"])
-        .groupBy("title", "name")
-        .agg(F.sum("weight").cast("long").alias("cnt"))
-    )
+    w = weights if weights is not None else text_weights(songs)
+    return played.join(w, ["song", "artist"]).groupBy("title", "name").agg(F.sum("weight").cast("long").alias("cnt"))
 
 
 def _replace_table(spark: SparkSession, table: str, transform=None):
@@ -223,9 +230,8 @@ def maintain_play_counts(
     spark: SparkSession, events: DataFrame, songs: DataFrame, table: str, checkpoint: str, until_caught_up: bool = True
 ) -> StreamingQuery:
     """Keep ``table`` equal to the running play counts after every batch."""
-    return _start(
-        running_play_counts(events, songs), checkpoint, until_caught_up, batch=_replace_table(spark, table)
-    )
+    counts = running_play_counts(events, songs, fixed_text_weights(songs))
+    return _start(counts, checkpoint, until_caught_up, batch=_replace_table(spark, table))
 
 
 def maintain_top_songs(
@@ -239,7 +245,7 @@ def maintain_top_songs(
 ) -> StreamingQuery:
     """Rewrite ``table`` with the ``k`` leading groups of the running counts after every batch."""
     return _start(
-        running_play_counts(events, songs),
+        running_play_counts(events, songs, fixed_text_weights(songs)),
         checkpoint,
         until_caught_up,
         batch=_replace_table(spark, table, lambda b: ranking.top_k(b, k)),
