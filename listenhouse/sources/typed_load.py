@@ -85,10 +85,9 @@ def event_paths_from_table(paths: DataFrame) -> list[str]:
     return [r["json_path"] for r in rows]
 
 
-def _extract(i: int, rule: ColumnRule) -> list[Column]:
-    """The value at the rule's path and its JSON type, text and double forms."""
-    x = F.variant_get(F.col("_rec"), rule.path, "variant")
-    return [x.alias(f"_x{i}")]
+def _extract(i: int, rule: ColumnRule) -> Column:
+    """The JSON value at the rule's path (SQL NULL when the key is missing)."""
+    return F.variant_get(F.col("_rec"), rule.path, "variant").alias(f"_x{i}")
 
 
 def _describe(i: int, rule: ColumnRule) -> list[Column]:
@@ -150,7 +149,7 @@ def typed_records(df: DataFrame, record_col: str, rules: list[ColumnRule]) -> Da
     keep = df.columns
     n = range(len(rules))
     step = df.withColumn("_rec", v)
-    step = step.select(*keep, *[c for i, r in enumerate(rules) for c in _extract(i, r)])
+    step = step.select(*keep, *[_extract(i, r) for i, r in enumerate(rules)])
     step = step.select(*keep, *[f"_x{i}" for i in n], *[c for i, r in enumerate(rules) for c in _describe(i, r)])
     values, failures = [], []
     for i, r in enumerate(rules):
