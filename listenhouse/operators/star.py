@@ -121,7 +121,13 @@ def hot_texts(events: DataFrame, share: float = HOT_TEXT_SHARE) -> list[tuple[st
     return [(r["song"], r["artist"]) for r in counts.limit(limit).collect()]
 
 
-def _salted_sides(e: DataFrame, s: DataFrame, hot: list[tuple[str, str]], splits: int):
+def salt_hot_texts(e: DataFrame, s: DataFrame, hot: list[tuple[str, str]], splits: int):
+    """Add ``_salt`` to both join sides so each hot text's events spread over ``splits`` tasks.
+
+    Events of a hot text get a salt from a hash of the whole row (deterministic, so a
+    retried task salts alike); that text's catalog rows are copied once per salt.
+    Every other row gets salt 0 on both sides.
+    """
     spark = e.sparkSession
     keys = spark.createDataFrame(hot, "song string, artist string").withColumn("_hot", F.lit(True))
     # The hot list is bounded by hot_texts, so broadcasting it is safe.
@@ -171,7 +177,7 @@ def match_events(
     salted = split_hot and not ignore_trailing_spaces and not events.isStreaming
     hot = hot_texts(e) if salted else []
     if hot:
-        e, s = _salted_sides(e, s, hot, HOT_SPLITS)
+        e, s = salt_hot_texts(e, s, hot, HOT_SPLITS)
     cond = _text_equal(e["song"], s["title"], ignore_trailing_spaces) & _text_equal(
         e["artist"], s["artist_name"], ignore_trailing_spaces
     )

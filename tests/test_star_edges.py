@@ -219,3 +219,28 @@ def test_null_profile_scans_each_table_once(spark, built):
     plan = profile._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == len(quality.catalog_tables(spark, built.database)) == 7
     assert "CartesianProduct" not in plan and "EvalPython" not in plan
+
+
+def test_a_third_of_events_on_one_text_is_split(spark):
+    # Made-up rows: one song text carries a third of all events.
+    names = schemas.LOG_DATA.fieldNames()
+    rows = []
+    for i in range(300):
+        r = dict.fromkeys(names)
+        song, artist = ("Hot", "Star") if i % 3 == 0 else (f"Song {i % 50}", f"Artist {i % 7}")
+        r.update(ts=1_764_550_000_000 + i, userid=str(i % 11), song=song, artist=artist, page="NextSong", status=200)
+        rows.append(tuple(r[c] for c in names))
+    ev = spark.createDataFrame(rows, schemas.LOG_DATA)
+    catalog = [("H1", "Hot", "AH", "Star"), ("H2", "Hot", "AH", "Star")] + [
+        (f"S{j}", f"Song {j}", f"A{j % 7}", f"Artist {j % 7}") for j in range(50)
+    ]
+    full = [(s, 1, t, n, None, 2000, None, a, None, None) for s, t, a, n in catalog]
+    songs = spark.createDataFrame(full, schemas.SONG_DATA)
+    assert ("Hot", "Star") in star.hot_texts(ev)
+    e, s = star.salt_hot_texts(ev.select("ts", "userid", "song", "artist"), songs, [("Hot", "Star")], star.HOT_SPLITS)
+    assert e.where("song = 'Hot'").select("_salt").distinct().count() > 8
+    assert s.where("title = 'Hot'").count() == 2 * star.HOT_SPLITS
+    salted = star.match_events(ev, songs, split_hot=True)
+    plain = star.match_events(ev, songs, split_hot=False)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert salted.where("song = 'Hot'").count() == 200
