@@ -381,24 +381,35 @@ def reload_file_dates(
 ) -> None:
     """Replace the staged rows of the given file dates with a fresh load of their files.
 
-    Only files whose names carry one of the dates are read. The dates' partitions are
-    dropped first, so a date whose files are gone or all rejected ends up empty, and
-    rows of other dates stay untouched.
+    Only files whose names carry one of the dates are read. The new rows replace
+    their dates' partitions through dynamic partition overwrite, so each date
+    switches from old to new rows at commit; a requested date that no longer has any
+    loadable rows is dropped. Rows of other dates stay untouched.
     """
     wanted = sorted(set(dates))
     if not wanted:
         return
-    for y, m, d in wanted:
-        spark.sql(
-            f"ALTER TABLE {wh.name(table)} DROP IF EXISTS PARTITION "
-            f"(event_year='{y}', event_month='{m}', event_day='{d}')"
-        )
     glob = "{" + ",".join(f"{y}-{m}-{d}{raw_files.EVENT_FILE_SUFFIX}" for y, m, d in wanted) + "}"
-    rows = _dated_rows(spark, tree, paths, glob)
     keep = F.lit(False)
     for y, m, d in wanted:
         keep = keep | ((F.col("event_year") == y) & (F.col("event_month") == m) & (F.col("event_day") == d))
-    wh.append(table, rows.where(keep))
+    rows = wh.conform(table, _dated_rows(spark, tree, paths, glob).where(keep))
+    # At most one row per requested date reaches the driver.
+    present = {tuple(r) for r in rows.select(*schemas.FILE_DATE_COLUMNS).distinct().collect()}
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        if present:
+            rows.write.insertInto(wh.name(table), overwrite=True)
+    finally:
+        spark.conf.set(mode_key, previous)
+    for y, m, d in wanted:
+        if (y, m, d) not in present:
+            spark.sql(
+                f"ALTER TABLE {wh.name(table)} DROP IF EXISTS PARTITION "
+                f"(event_year='{y}', event_month='{m}', event_day='{d}')"
+            )
 
 
 def load_file_date_range(

@@ -37,6 +37,11 @@ def test_reload_replaces_only_the_chosen_dates(spark, trees, paths):
     # Reloading a date that has no files changes nothing.
     raw.reload_file_dates(spark, trees[0], paths, wh, [("1999", "01", "01")])
     assert bag(spark_rows(wh.table(raw.DATED_STAGING))) == bag(full)
+    # A staged date whose files are gone ends up empty; the others stay.
+    stray = spark.createDataFrame([tuple([None] * 18 + ["1999", "01", "02"])], schemas.LOG_DATA_WITH_FILE_DATE)
+    wh.append(raw.DATED_STAGING, stray)
+    raw.reload_file_dates(spark, trees[0], paths, wh, [("1999", "01", "02")])
+    assert bag(spark_rows(wh.table(raw.DATED_STAGING))) == bag(full)
 
 
 def test_date_range_reads_only_its_folders(spark, trees, paths, tmp_path):
