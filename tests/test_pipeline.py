@@ -93,3 +93,21 @@ def test_staging_counts_with_rejects(spark, trees, paths, tmp_path, raw_tables):
     non_empty = sum(1 for f, body in files if f.endswith(".json") and body.strip())
     assert got["log_data"][0] + got["log_data"][1] == non_blank
     assert got["song_data"][0] + got["song_data"][1] == non_empty
+
+
+def test_command_line_jobs(spark, sf, trees, tmp_path):
+    from listenhouse.__main__ import main
+
+    db = f"cli_{tmp_path.name.replace('-', '_')}"
+    counts = main(
+        ["rebuild", "--events", trees[0], "--songs", trees[1], "--paths", f"{sf}/event_paths.parquet",
+         "--database", db, "--location", str(tmp_path / "db"), "--work", str(tmp_path / "work")],
+        spark,
+    )
+    assert {r.table_name for r in counts.collect()} == set(schemas.TABLES)
+    report = main(["audit", "--database", db, "--report", str(tmp_path / "report.md")], spark)
+    assert report.count() == 73
+    top = main(["top-songs", "--database", db, "--k", "5", "--count-once"], spark)
+    assert [r["rank"] for r in top.collect()] == [1, 2, 3, 4, 5]
+    compacted = {r.tree: r for r in main(["compact", "--events", trees[0], "--songs", trees[1], "--out", str(tmp_path / "c")], spark).collect()}
+    assert compacted["events"].written and compacted["songs"].written
