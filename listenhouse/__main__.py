@@ -7,6 +7,8 @@ Run with ``spark-submit -m listenhouse`` or ``python -m listenhouse``::
         --paths CONFIG/event_paths.parquet --database music --work WORK [--buckets 512]
     python -m listenhouse audit --database music --report REPORTS/data-quality-report.md
     python -m listenhouse top-songs --database music [--k 10] [--count-once]
+    python -m listenhouse stream-load --events RAW/log_data --songs RAW/song_data \\
+        --paths CONFIG/event_paths.parquet --database music --work WORK [--once]
 
 Each command prints its small result table.
 """
@@ -22,6 +24,7 @@ from listenhouse.operators import ranking
 from listenhouse.plans import raw, staged
 from listenhouse.sources.typed_load import event_paths_from_table
 from listenhouse.sources.warehouse import Warehouse
+from listenhouse.streaming import jobs as streams
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,6 +52,14 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--report", required=True, help="report file to write")
     a.add_argument("--verdict", choices=["passed", "within_threshold"], default="passed")
 
+    s = sub.add_parser("stream-load", help="load event and song files into staging as they land")
+    s.add_argument("--events", required=True)
+    s.add_argument("--songs", required=True)
+    s.add_argument("--paths", required=True, help="Parquet table of (position, json_path)")
+    s.add_argument("--database", required=True, help="database holding log_data and song_data")
+    s.add_argument("--work", required=True, help="folder for checkpoints and quarantines; keep it across restarts")
+    s.add_argument("--once", action="store_true", help="take the files present now, then stop")
+
     t = sub.add_parser("top-songs", help="the most played songs of the star schema")
     t.add_argument("--database", required=True)
     t.add_argument("--k", type=int, default=10)
@@ -75,6 +86,19 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
         wh = Warehouse.create(spark, args.database, args.location)
         paths = event_paths_from_table(spark.read.parquet(args.paths))
         out = raw.rebuild_warehouse(spark, args.events, args.songs, paths, wh, args.work, args.files, args.buckets)
+    elif args.command == "stream-load":
+        wh = Warehouse(spark, args.database)
+        paths = event_paths_from_table(spark.read.parquet(args.paths))
+        w = args.work
+        queries = streams.load_events(
+            spark, args.events, paths, wh.name("log_data"), f"{w}/rejects/event_lines",
+            f"{w}/rejects/event_loads", f"{w}/checkpoints/events", until_caught_up=args.once,
+        ) + streams.load_songs(
+            spark, args.songs, wh.name("song_data"), f"{w}/rejects/song_documents",
+            f"{w}/rejects/song_loads", f"{w}/checkpoints/songs", until_caught_up=args.once,
+        )
+        streams.await_all(queries)
+        out = wh.row_counts(["log_data", "song_data"])
     elif args.command == "audit":
         out = staged.audit(spark, args.database, args.report, args.verdict)
     else:

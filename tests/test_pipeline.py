@@ -111,3 +111,15 @@ def test_command_line_jobs(spark, sf, trees, tmp_path):
     assert [r["rank"] for r in top.collect()] == [1, 2, 3, 4, 5]
     compacted = {r.tree: r for r in main(["compact", "--events", trees[0], "--songs", trees[1], "--out", str(tmp_path / "c")], spark).collect()}
     assert compacted["events"].written and compacted["songs"].written
+
+
+def test_command_line_stream_load_restarts(spark, sf, trees, tmp_path):
+    from listenhouse.__main__ import main
+
+    wh = Warehouse.create(spark, f"cli_stream_{tmp_path.name.replace('-', '_')}", str(tmp_path / "db"))
+    wh.create_tables(tables=list(schemas.STAGING_TABLES))
+    args = ["stream-load", "--events", trees[0], "--songs", trees[1], "--paths", f"{sf}/event_paths.parquet",
+            "--database", wh.database, "--work", str(tmp_path / "work"), "--once"]
+    first = {r.table_name: r.row_count for r in main(args, spark).collect()}
+    again = {r.table_name: r.row_count for r in main(args, spark).collect()}
+    assert first == again and first["log_data"] > 0 and first["song_data"] > 0
