@@ -244,3 +244,16 @@ def test_a_third_of_events_on_one_text_is_split(spark):
     plain = star.match_events(ev, songs, split_hot=False)
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert salted.where("song = 'Hot'").count() == 200
+
+
+def test_arguments_are_checked(spark, built):
+    counts = spark.createDataFrame([("a", "b", 1)], "title string, name string, cnt bigint")
+    with pytest.raises(ValueError):
+        ranking.top_k(counts, 0)
+    with pytest.raises(ValueError):
+        quality.null_threshold_check(spark, built.database, 1.5)
+    assert approx.sketch_shape(0.001, 0.001) == (7, 2719)
+    with pytest.raises(ValueError):
+        approx.count_min_sketch(counts.withColumnRenamed("cnt", "w"), 10_000, 10_000)
+    rows = {r.column_name: r for r in quality.null_threshold_check(spark, built.database, 0.5).collect() if r.table_name == "dim_artists"}
+    assert rows["latitude"].null_ratio == pytest.approx(0.6) and not rows["latitude"].within_threshold
