@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenhouse.llm import packing, token_files
+from listenhouse.llm import decontamination, packing, quality_rules, sharding, token_files
 from listenhouse.workspace import fresh_location
 
 
@@ -31,3 +31,19 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_location(spark, "tokens")
     token_files.write_token_files(table(spark, data_dir, "documents"), path, tokenizer("word_bpe_49k.json"), end_id=1)
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of which documents repeat passages of the benchmark items."""
+    return decontamination.contamination_report(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, rules and the trusted-text score of every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_rules.judge(docs, table(spark, data_dir, "labels")).drop("text")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes."""
+    return sharding.shard_index(table(spark, data_dir, "documents"), shards=24)
