@@ -18,7 +18,7 @@ BUCKETS = 1 << 14
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-LEAST_SCORE = -0.25
+LEAST_SCORE = -0.1
 SPACE = r"[\x20\x09-\x0D]"
 
 

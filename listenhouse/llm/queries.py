@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenhouse.llm import decontamination, packing, quality_rules, sharding, token_files
+from listenhouse.llm import decontamination, packing, quality_model, quality_rules, sharding, token_files
 from listenhouse.workspace import fresh_location
 
 
@@ -47,3 +47,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     return sharding.shard_index(table(spark, data_dir, "documents"), shards=24)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned quality score of every document."""
+    return quality_model.score_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
