@@ -9,7 +9,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenhouse.llm import decontamination, packing, quality_model, quality_rules, sharding, token_files
+from listenhouse.llm import (
+    decontamination,
+    license_scan,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    token_files,
+    url_filter,
+)
 from listenhouse.workspace import fresh_location
 
 
@@ -52,3 +61,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned quality score of every document."""
     return quality_model.score_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL, judged by ``URL_RULES`` and the model learned from them."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names."""
+    return license_scan.license_report(table(spark, data_dir, "documents"))
