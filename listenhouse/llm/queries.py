@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listenhouse.llm import (
     decontamination,
     license_scan,
+    ngram_join,
     packing,
     quality_model,
     quality_rules,
@@ -80,3 +81,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names."""
     return license_scan.license_report(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their runs of four words."""
+    groups = ngram_join.similar_groups(table(spark, data_dir, "documents"), size=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
