@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listenhouse.llm import (
     decontamination,
     license_scan,
+    lm_scoring,
     ngram_join,
     packing,
     quality_model,
@@ -87,3 +88,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their runs of four words."""
     groups = ngram_join.similar_groups(table(spark, data_dir, "documents"), size=4, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under models learned from the corpus."""
+    return lm_scoring.score_documents(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), end_id=50256)
