@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listenhouse.llm.components import connected_components
 from listenhouse.llm.textbatches import NOT_SPACE, hash_spans, mix, runs, split_words, windows
@@ -241,3 +242,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     return filled.join(by_set, "set_id").select(
         "doc_id", "row_key", F.col("n").alias("n_shingles"), "component_id", (F.col("row_key") == F.col("top")).alias("kept")
     ).union(alone)
+
+
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of ``similar_groups``, the one with the smallest id.
+
+    All columns stay. Documents without words are all different, but for repeated rows.
+    """
+    kept = similar_groups(docs, size, percent).where("kept").select(F.col("row_key").alias("_row_key")).distinct()
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, "text"):
+            yield run.append_column("_row_key", pa.array(_read_sets(run, size).keys.view(np.int64)))
+
+    schema = T.StructType([*docs.schema.fields, T.StructField("_row_key", T.LongType())])
+    return docs.mapInArrow(sign, schema).join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)

@@ -217,3 +217,14 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = features.mapInArrow(look_up, f"doc_id {kind}, score double")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``score_documents`` predicts to be good, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_on(with_features(docs), labels))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, "text"):
+            yield run.filter(pa.array(shared.value.score(text_features(run.column("text"))) >= THRESHOLD))
+
+    return docs.mapInArrow(good, docs.schema)
