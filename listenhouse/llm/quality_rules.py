@@ -105,7 +105,10 @@ def measure(docs: DataFrame, weights: list[float]) -> DataFrame:
         .withColumn("n_repeat_words", F.coalesce("_covered", F.lit(0)).cast("long"))
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return counted.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= LEAST_SCORE)}).select(*kept, *added)
+    verdict = F.struct(failed.alias("base_failed"), (~failed & (F.col("score") >= LEAST_SCORE)).alias("kept"))
+    # A filter on the verdict must not move below the columns it is made of: they would be
+    # computed again for each use. It can't pass an explode.
+    return counted.withColumn("_verdict", F.explode(F.array(verdict))).select(*kept, *added[:5], "_verdict.base_failed", "score", "_verdict.kept")
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
