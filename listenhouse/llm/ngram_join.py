@@ -5,9 +5,8 @@ then share an n-gram among the first few, so only those few are joined. Length,
 and suffix filters drop most pairs before their whole sets are compared.
 
 Large groups of near copies don't turn into all their pairs. First every set is compared
-with one other only: the smallest set with which it shares the most leading n-grams. What
-links is one component from then on, and the join goes on only between sets of different
-components. No link between components is lost, whatever the order of the n-grams.
+with a few others per leading n-gram only. What links is one component from then on, and
+the join goes on only between sets of different components. No link between components is lost, whatever the order of the n-grams.
 """
 
 from __future__ import annotations
@@ -26,6 +25,8 @@ from listenhouse.llm.textbatches import NOT_SPACE, hash_spans, mix, runs, split_
 
 FREQUENT = 1 << 20
 """N-grams with more than one ``FREQUENT``-th of all occurrences are ordered by their count."""
+DRAWS = 6
+"""Sets of each leading n-gram that all others with it are compared with at first."""
 BITMAP_BITS = 27
 PARTS = 8
 
@@ -208,14 +209,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     keys = filled.groupBy("set_id").agg(F.min("row_key").alias("row_key"))
     sets = filled.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n", "suffixes", "leading")))
     places = sets.select("set_id", "n", "suffixes", F.posexplode("leading").alias("at", "gram"))
-    first = filled.select(F.explode("leading").alias("gram"), "n", "set_id").groupBy("gram")
-    shared = first.agg(F.min(F.struct("n", "set_id")).alias("least"), F.max(F.struct("n", "set_id")).alias("most"))
-    shared = shared.where("least.set_id != most.set_id").select("gram", F.col("least.set_id").alias("lead"))
+    # Each n-gram picks one of its sets as if at random; combined with its own hash, the least is another each time.
+    drawn = F.col("set_id").bitwiseXOR(F.xxhash64("gram"))
+    shared = filled.select(F.explode("leading").alias("gram"), "set_id").groupBy("gram").agg(F.min(drawn).alias("l"), F.max(drawn).alias("m"))
+    shared = shared.where("l != m").select("gram", F.col("l").bitwiseXOR(F.xxhash64("gram")).alias("lead"))
     places = places.join(shared, "gram").checkpoint()
 
-    votes = places.where("set_id != lead").groupBy("set_id", "lead").count()
-    chosen = votes.groupBy("set_id").agg(F.max(F.struct("count", "lead")).alias("top"))
-    trials = chosen.select(F.col("set_id").alias("a"), F.col("top.lead").alias("b")).checkpoint()
+    here = F.struct("set_id", "n", "suffixes", "at")
+    draws = places.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS)))).groupBy("gram", "draw")
+    draws = draws.agg(F.min_by(here, F.xxhash64("gram", "draw", "set_id")).alias("y")).select("gram", "y").distinct()
+    met = places.select("gram", here.alias("x")).join(draws, "gram").where((F.col("x.set_id") != F.col("y.set_id")) & _may_link(percent))
+    trials = met.select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct().checkpoint()
     links = _verified(trials, docs, keys, size, percent)
     stars = connected_components(links)
 
@@ -230,8 +234,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ordered = (F.col("y.root") == F.col("main")) | (F.col("x.set_id") < F.col("y.set_id"))
     pairs = others.join(every, "gram").where((F.col("x.root") != F.col("y.root")) & ordered & _may_link(percent))
     rest = pairs.select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct()
-    tried = trials.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _verified(rest.join(tried, ["a", "b"], "left_anti").checkpoint(), docs, keys, size, percent)
+    more = _verified(rest.join(trials, ["a", "b"], "left_anti").checkpoint(), docs, keys, size, percent)
     stars = connected_components(links.union(more)).toDF("set_id", "root")
 
     heads = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "row_key")).alias("head"), F.min("doc_id").alias("least"))
