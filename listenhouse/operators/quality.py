@@ -12,6 +12,8 @@ non-empty table's rows NULL.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,7 +107,7 @@ def count_check(spark: SparkSession, database: str) -> DataFrame:
 
 def within_ratio(null_count, row_count, ratio: float):
     """True when the table is not empty and at most ``ratio`` of its rows are NULL."""
-    return (row_count > 0) & (null_count <= F.lit(float(ratio)) * row_count)
+    return (row_count > 0) & (null_count <= F.lit(Decimal(str(ratio))) * row_count)
 
 
 def null_verdicts(profile: DataFrame, max_null_ratio: float = 0.2) -> DataFrame:

@@ -61,8 +61,10 @@ def is_blank(text: Column) -> Column:
 
 
 def _single_value(text: Column) -> Column:
-    # The first value parsed; one more element in an array wrapper means more text followed.
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # Text after the first value shows inside a wrapper: as more elements in an array, and as
+    # an error in an object, which a "]" can't close early.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return alone & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
 
 
 def classify_json(df: DataFrame, text_col: str) -> DataFrame:

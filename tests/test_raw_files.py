@@ -233,3 +233,18 @@ def test_partitioned_compaction_keeps_text_dates(spark, trees, tmp_path):
     assert os.path.isdir(os.path.join(out, "event_year=2025", "event_month=12"))
     total = compaction.read_records(spark, out).count()
     assert sum(r.records for r in counts) == total
+
+
+def test_text_after_a_json_value_is_never_dropped(spark):
+    """Made-up lines; the last line of an exported array looks like the first."""
+    lines = {
+        '{"a":1}]': "trailing",
+        '{"a":1}] x': "trailing",
+        '{"a":1}] {"b":2}': "trailing",
+        '{"a":1}} x': "trailing",
+        '1, "b": 2': "malformed",
+        ' {"a": [1, {"b": "]"}]} ': "object",
+        "[1]": "not_an_object",
+    }
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r._state for r in raw_files.classify_json(frame, "line").collect()} == lines

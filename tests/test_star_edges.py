@@ -257,3 +257,10 @@ def test_arguments_are_checked(spark, built):
         approx.count_min_sketch(counts.withColumnRenamed("cnt", "w"), 10_000, 10_000)
     rows = {r.column_name: r for r in quality.null_threshold_check(spark, built.database, 0.5).collect() if r.table_name == "dim_artists"}
     assert rows["latitude"].null_ratio == pytest.approx(0.6) and not rows["latitude"].within_threshold
+
+
+def test_null_ratio_compares_exactly(spark):
+    """29 of 100 rows are at most 0.29 of them."""
+    counts = spark.createDataFrame([(29, 100), (30, 100), (0, 0)], "n long, rows long")
+    found = counts.select(quality.within_ratio(counts.n, counts.rows, 0.29)).collect()
+    assert [r[0] for r in found] == [True, False, False]
