@@ -6,7 +6,8 @@ and suffix filters drop most pairs before their whole sets are compared.
 
 Large groups of near copies don't turn into all their pairs. First every set is compared
 with a few others per leading n-gram only. What links is one component from then on, and
-the join goes on only between sets of different components. No link between components is lost, whatever the order of the n-grams.
+the join goes on only between sets of different components, so no link between components
+is lost, whatever the order of the n-grams.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ FREQUENT = 1 << 20
 """N-grams with more than one ``FREQUENT``-th of all occurrences are ordered by their count."""
 DRAWS = 6
 """Sets of each leading n-gram that all others with it are compared with at first."""
+SKETCH_BITS = 512
+"""Bits of a set's parity sketch: each n-gram of the set flips the bit that its hash names."""
 BITMAP_BITS = 27
-PARTS = 8
 
 
 @dataclass
@@ -92,7 +94,7 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its set's id, size, suffix counts and leading n-grams."""
+    """Per document its set's id, size, parity sketch and leading n-grams."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,9 +114,9 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             n = np.diff(first)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
             set_ids = mix(sums[first[1:]] - sums[first[:-1]])
-            part = text * PARTS + (grams >> np.uint64(61)).astype(np.int64)
-            counted = np.minimum(np.bincount(part, minlength=run.num_rows * PARTS), 127).reshape(-1, PARTS)
-            suffixes = (counted.astype(np.int64) << (8 * np.arange(PARTS))).sum(axis=1)
+            flips = np.bincount(text * SKETCH_BITS + (grams % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=run.num_rows * SKETCH_BITS)
+            sketch = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+            edges = np.arange(run.num_rows + 1, dtype=np.int32) * (SKETCH_BITS // 64)
             leading = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
             chosen = np.arange(len(grams)) - first[text] < leading[text]
             starts = np.concatenate([[0], np.cumsum(leading)]).astype(np.int32)
@@ -124,29 +126,42 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     pa.array(sets.keys.view(np.int64)),
                     pa.array(set_ids.view(np.int64)),
                     pa.array(n, pa.int64()),
-                    pa.array(suffixes),
+                    pa.ListArray.from_arrays(pa.array(edges), pa.array(sketch)),
                     pa.ListArray.from_arrays(pa.array(starts), pa.array(grams[chosen].view(np.int64))),
                 ],
-                names=["doc_id", "row_key", "set_id", "n", "suffixes", "leading"],
+                names=["doc_id", "row_key", "set_id", "n", "sketch", "leading"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_id {kind}, row_key long, set_id long, n long, suffixes long, leading array<long>").checkpoint()
+    return docs.mapInArrow(sign, f"doc_id {kind}, row_key long, set_id long, n long, sketch array<long>, leading array<long>").checkpoint()
+
+
+def _may_differ(x: Column, y: Column, percent: int) -> Column:
+    """The most n-grams that only one of two linked sets may have."""
+    total = x["n"] + y["n"]
+    return total - 2 * F.ceil(percent * total / (100 + percent) - 1e-9)
+
+
+def _flips(x: Column, y: Column, bits: int) -> Column:
+    """Bits in which two parity sketches differ: at most the n-grams that only one set has."""
+    return sum(F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(bits // 64))
 
 
 def _may_link(percent: int) -> Column:
     """Filters on a pair ``x``, ``y`` that share a leading n-gram."""
     x, y = F.col("x"), F.col("y")
-    total = x["n"] + y["n"]
-    needed = F.ceil(percent * total / (100 + percent) - 1e-9)  # n-grams that both must have
+    total, differ = x["n"] + y["n"], _may_differ(x, y, percent)
     length = F.least(x["n"], y["n"]) * 100 >= F.greatest(x["n"], y["n"]) * percent
     reach = F.least(x["at"], y["at"]) + F.least(x["n"] - x["at"], y["n"] - y["at"])
-    apart = sum(F.abs(_part(x, i) - _part(y, i)) for i in range(PARTS))
-    return length & (reach >= needed) & (apart <= total - 2 * needed)
+    return length & (2 * reach >= total - differ) & (F.bit_count(x["folded"].bitwiseXOR(y["folded"])) <= differ)
 
 
-def _part(side: Column, i: int) -> Column:
-    return F.shiftright(side["suffixes"], 8 * i).bitwiseAND(F.lit(127))
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of set ids whose whole sketches allow a link."""
+    side = sets.select("set_id", F.struct("n", "sketch").alias("side"))
+    both = pairs.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b")
+    x, y = F.col("x"), F.col("y")
+    return both.where(_flips(x["sketch"], y["sketch"], SKETCH_BITS) <= _may_differ(x, y, percent)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, keys: DataFrame, size: int, percent: int) -> DataFrame:
@@ -207,19 +222,24 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     signed = _signed(docs, size, percent)
     filled = signed.where("n > 0")
     keys = filled.groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    sets = filled.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n", "suffixes", "leading")))
-    places = sets.select("set_id", "n", "suffixes", F.posexplode("leading").alias("at", "gram"))
+    sets = filled.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "leading")))
+    folded = F.aggregate("sketch", F.lit(0).cast("long"), lambda all_, one: all_.bitwiseXOR(one))
+    places = sets.select("set_id", "n", folded.alias("folded"), F.posexplode("leading").alias("at", "gram"))
     # Each n-gram picks one of its sets as if at random; combined with its own hash, the least is another each time.
     drawn = F.col("set_id").bitwiseXOR(F.xxhash64("gram"))
     shared = filled.select(F.explode("leading").alias("gram"), "set_id").groupBy("gram").agg(F.min(drawn).alias("l"), F.max(drawn).alias("m"))
     shared = shared.where("l != m").select("gram", F.col("l").bitwiseXOR(F.xxhash64("gram")).alias("lead"))
     places = places.join(shared, "gram").checkpoint()
 
-    here = F.struct("set_id", "n", "suffixes", "at")
+    here = F.struct("set_id", "n", "folded", "at")
     draws = places.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS)))).groupBy("gram", "draw")
     draws = draws.agg(F.min_by(here, F.xxhash64("gram", "draw", "set_id")).alias("y")).select("gram", "y").distinct()
     met = places.select("gram", here.alias("x")).join(draws, "gram").where((F.col("x.set_id") != F.col("y.set_id")) & _may_link(percent))
-    trials = met.select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct().checkpoint()
+    met = _close(met.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), sets, percent)
+    # Two partners for each set tie most of a group together; what they leave apart is joined below.
+    partners = met.groupBy("a").agg(F.array(F.min_by("b", F.xxhash64("b")), F.max_by("b", F.xxhash64("b"))).alias("b"))
+    partners = partners.select("a", F.explode("b").alias("b"))
+    trials = partners.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     links = _verified(trials, docs, keys, size, percent)
     stars = connected_components(links)
 
@@ -227,14 +247,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     roots = stars.toDF("lead", "main")
     labelled = labelled.join(roots, "lead", "left").withColumn("main", F.coalesce("main", "lead"))
     split = labelled.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("gram")
-    side = F.struct("set_id", "n", "suffixes", "at", "root")
+    side = F.struct("set_id", "n", "folded", "at", "root")
     open_places = labelled.join(split, "gram").select("gram", "main", side.alias("x")).checkpoint()
     others = open_places.where("x.root != main").select("gram", "x")
     every = open_places.select("gram", "main", F.col("x").alias("y"))
     ordered = (F.col("y.root") == F.col("main")) | (F.col("x.set_id") < F.col("y.set_id"))
     pairs = others.join(every, "gram").where((F.col("x.root") != F.col("y.root")) & ordered & _may_link(percent))
     rest = pairs.select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct()
-    more = _verified(rest.join(trials, ["a", "b"], "left_anti").checkpoint(), docs, keys, size, percent)
+    rest = _close(rest.join(trials, ["a", "b"], "left_anti"), sets, percent).checkpoint()
+    more = _verified(rest, docs, keys, size, percent)
     stars = connected_components(links.union(more)).toDF("set_id", "root")
 
     heads = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "row_key")).alias("head"), F.min("doc_id").alias("least"))
