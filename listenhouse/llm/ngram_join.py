@@ -164,6 +164,18 @@ def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(_flips(x["sketch"], y["sketch"], SKETCH_BITS) <= _may_differ(x, y, percent)).select("a", "b")
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """The first 48 bits of each n-gram's hash, sorted; equal bytes lie together and compress well."""
+    return np.unique(grams >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(6, -1)
+    wide = np.zeros((planes.shape[1], 8), np.uint8)
+    wide[:, :6] = planes.T
+    return wide.view("<u8").ravel()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, keys: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids that are similar indeed.
 
@@ -185,7 +197,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, keys: DataFrame, size: int, per
             at = (sets.keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
             first = np.searchsorted(sets.text, np.arange(run.num_rows + 1))
             chosen = np.flatnonzero((wanted.value[at >> 3] >> (at & 7)) & 1)
-            grams = [np.unique(sets.grams[first[i] : first[i + 1]]).tobytes() for i in chosen]
+            grams = [_packed(sets.grams[first[i] : first[i + 1]]) for i in chosen]
             columns = [pa.array(sets.keys[chosen].view(np.int64)), pa.array(grams, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["row_key", "grams"])
 
@@ -193,7 +205,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, keys: DataFrame, size: int, per
         for batch in batches:
             similar = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):
-                one, two = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("grams_a", "grams_b"))
+                one, two = (_unpacked(batch.column(c)[i].as_buffer()) for c in ("grams_a", "grams_b"))
                 shared = len(np.intersect1d(one, two, assume_unique=True))
                 similar[i] = 100 * shared >= percent * (len(one) + len(two) - shared)
             yield batch.select(["a", "b"]).filter(pa.array(similar))
@@ -225,10 +237,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = filled.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "leading")))
     folded = F.aggregate("sketch", F.lit(0).cast("long"), lambda all_, one: all_.bitwiseXOR(one))
     places = sets.select("set_id", "n", folded.alias("folded"), F.posexplode("leading").alias("at", "gram"))
-    # Each n-gram picks one of its sets as if at random; combined with its own hash, the least is another each time.
-    drawn = F.col("set_id").bitwiseXOR(F.xxhash64("gram"))
-    shared = filled.select(F.explode("leading").alias("gram"), "set_id").groupBy("gram").agg(F.min(drawn).alias("l"), F.max(drawn).alias("m"))
-    shared = shared.where("l != m").select("gram", F.col("l").bitwiseXOR(F.xxhash64("gram")).alias("lead"))
+    shared = places.groupBy("gram").count().where("count > 1").select("gram")
     places = places.join(shared, "gram").checkpoint()
 
     here = F.struct("set_id", "n", "folded", "at")
@@ -244,9 +253,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     stars = connected_components(links)
 
     labelled = places.join(stars.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    roots = stars.toDF("lead", "main")
-    labelled = labelled.join(roots, "lead", "left").withColumn("main", F.coalesce("main", "lead"))
-    split = labelled.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("gram")
+    # The component of a set picked as if at random is mostly the largest one with that n-gram.
+    picked = F.min_by("root", F.xxhash64("gram", "set_id")).alias("main")
+    split = labelled.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s"), picked).where("r != s").select("gram", "main")
     side = F.struct("set_id", "n", "folded", "at", "root")
     open_places = labelled.join(split, "gram").select("gram", "main", side.alias("x")).checkpoint()
     others = open_places.where("x.root != main").select("gram", "x")
