@@ -28,7 +28,7 @@ FREQUENT = 1 << 20
 """N-grams with more than one ``FREQUENT``-th of all occurrences are ordered by their count."""
 DRAWS = 6
 """Sets of each leading n-gram that all others with it are compared with at first."""
-SKETCH_BITS = 512
+SKETCH_BITS = 4096
 """Bits of a set's parity sketch: each n-gram of the set flips the bit that its hash names."""
 BITMAP_BITS = 27
 
@@ -93,6 +93,18 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], found.column("n").to_numpy()[order]
 
 
+def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The parity sketches of several sets, end to end; set ``i`` is ``grams[first[i]:first[i + 1]]``."""
+    bits = (grams % np.uint64(SKETCH_BITS)).astype(np.int64)
+    parts = [np.zeros(0, np.int64)]
+    for at in range(0, len(first) - 1, 128):  # keeps the counts small
+        some = first[at : at + 129]
+        owner = np.repeat(np.arange(len(some) - 1), np.diff(some))
+        flips = np.bincount(owner * SKETCH_BITS + bits[some[0] : some[-1]], minlength=(len(some) - 1) * SKETCH_BITS)
+        parts.append(np.packbits((flips & 1).astype(np.uint8)).view(np.int64))
+    return np.concatenate(parts)
+
+
 def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document its set's id, size, parity sketch and leading n-grams."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
@@ -114,8 +126,7 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             n = np.diff(first)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
             set_ids = mix(sums[first[1:]] - sums[first[:-1]])
-            flips = np.bincount(text * SKETCH_BITS + (grams % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=run.num_rows * SKETCH_BITS)
-            sketch = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+            sketch = _sketches(grams, first)
             edges = np.arange(run.num_rows + 1, dtype=np.int32) * (SKETCH_BITS // 64)
             leading = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
             chosen = np.arange(len(grams)) - first[text] < leading[text]
@@ -142,9 +153,9 @@ def _may_differ(x: Column, y: Column, percent: int) -> Column:
     return total - 2 * F.ceil(percent * total / (100 + percent) - 1e-9)
 
 
-def _flips(x: Column, y: Column, bits: int) -> Column:
+def _flips(x: Column, y: Column) -> Column:
     """Bits in which two parity sketches differ: at most the n-grams that only one set has."""
-    return sum(F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(bits // 64))
+    return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
 
 
 def _may_link(percent: int) -> Column:
@@ -161,7 +172,7 @@ def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = sets.select("set_id", F.struct("n", "sketch").alias("side"))
     both = pairs.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b")
     x, y = F.col("x"), F.col("y")
-    return both.where(_flips(x["sketch"], y["sketch"], SKETCH_BITS) <= _may_differ(x, y, percent)).select("a", "b")
+    return both.where(_flips(x["sketch"], y["sketch"]) <= _may_differ(x, y, percent)).select("a", "b")
 
 
 def _packed(grams: np.ndarray) -> bytes:
