@@ -86,23 +86,15 @@ def event_time_parts(events: DataFrame) -> DataFrame:
     )
 
 
-def _text_equal(left: Column, right: Column, ignore_trailing_spaces: bool) -> Column:
-    if ignore_trailing_spaces:
-        # The RTRIM collation compares as if trailing U+0020 were removed, without
-        # rewriting the values that are returned.
-        return F.collate(left, "UTF8_BINARY_RTRIM") == F.collate(right, "UTF8_BINARY_RTRIM")
-    return left == right
-
-
 HOT_TEXT_SHARE = 0.001
 """A ``(song, artist)`` text with at least this share of all events is split."""
 
-HOT_SPLITS = 32
-"""Tasks that share the events of one hot text."""
+HOT_SPLIT_EVENTS = 1_000_000
+"""Events of one hot text that are joined in the same task."""
 
 
-def hot_texts(events: DataFrame, share: float = HOT_TEXT_SHARE) -> list[tuple[str, str]]:
-    """Text pairs holding at least ``share`` of the events.
+def hot_texts(events: DataFrame, share: float = HOT_TEXT_SHARE) -> dict[tuple[str, str], int]:
+    """Text pairs holding at least ``share`` of the events, with their event counts.
 
     At most ``1 / share`` pairs can qualify, so the list brought to the driver is
     bounded whatever the data size. The total is the table's row count (free for
@@ -110,7 +102,7 @@ def hot_texts(events: DataFrame, share: float = HOT_TEXT_SHARE) -> list[tuple[st
     """
     total = events.count()
     if total == 0:
-        return []
+        return {}
     limit = int(1 / share)
     counts = (
         events.where(F.col("song").isNotNull() & F.col("artist").isNotNull())
@@ -118,26 +110,26 @@ def hot_texts(events: DataFrame, share: float = HOT_TEXT_SHARE) -> list[tuple[st
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= F.lit(share * total))
     )
-    return [(r["song"], r["artist"]) for r in counts.limit(limit).collect()]
+    return {(r["song"], r["artist"]): r["n"] for r in counts.limit(limit).collect()}
 
 
-def salt_hot_texts(e: DataFrame, s: DataFrame, hot: list[tuple[str, str]], splits: int):
-    """Add ``_salt`` to both join sides so each hot text's events spread over ``splits`` tasks.
+def salt_hot_texts(e: DataFrame, s: DataFrame, hot: dict[tuple[str, str], int], split_events: int = HOT_SPLIT_EVENTS):
+    """Add ``_salt`` to both join sides so that hot texts spread over several tasks.
 
-    Events of a hot text get a salt from a hash of the whole row (deterministic, so a
-    retried task salts alike); that text's catalog rows are copied once per salt.
-    Every other row gets salt 0 on both sides.
+    Both sides have the join keys ``song_key`` and ``artist_key``. A hot text gets a salt
+    for about every ``split_events`` of its events. Its events are salted by a hash of the
+    whole row (deterministic, so a retried task salts alike), and its catalog rows are
+    copied once per salt. Every other row gets salt 0 on both sides.
     """
-    spark = e.sparkSession
-    keys = spark.createDataFrame(hot, "song string, artist string").withColumn("_hot", F.lit(True))
+    rows = [(song, artist, 1 + n // split_events) for (song, artist), n in hot.items()]
+    keys = e.sparkSession.createDataFrame(rows, "song_key string, artist_key string, _splits bigint")
     # The hot list is bounded by hot_texts, so broadcasting it is safe.
-    e = e.join(F.broadcast(keys), ["song", "artist"], "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in e.columns if c != "_hot"])
-    e = e.withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(splits))).otherwise(F.lit(0))).drop("_hot")
-    cat_keys = keys.withColumnRenamed("song", "title").withColumnRenamed("artist", "artist_name")
-    s = s.join(F.broadcast(cat_keys), ["title", "artist_name"], "left")
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))
-    s = s.withColumn("_salt", F.explode(salts)).drop("_hot")
+    row_hash = F.xxhash64(*e.columns)
+    splits = F.coalesce("_splits", F.lit(1))
+    e = e.withColumn("_hash", row_hash).join(F.broadcast(keys), ["song_key", "artist_key"], "left")
+    e = e.withColumn("_salt", F.pmod("_hash", splits)).drop("_hash", "_splits")
+    s = s.join(F.broadcast(keys), ["song_key", "artist_key"], "left")
+    s = s.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), splits - 1))).drop("_splits")
     return e, s
 
 
@@ -156,6 +148,7 @@ def match_events(
     songs: DataFrame,
     ignore_trailing_spaces: bool = False,
     split_hot: bool | None = None,
+    split_events: int = HOT_SPLIT_EVENTS,
 ) -> DataFrame:
     """Every (event, catalog row) pair whose song and artist texts are equal.
 
@@ -165,25 +158,29 @@ def match_events(
     filter is applied.
 
     Hot texts: when the catalog is too large to broadcast (or with ``split_hot``
-    set), exact matching on batch input spreads the events of each text holding a
-    large share of all events over ``HOT_SPLITS`` salts, and copies only the catalog
+    set), matching on batch input spreads each text holding a large share of all events
+    over one salt for every ``split_events`` of its events, and copies only the catalog
     rows of those texts once per salt; other texts join as they are. A broadcast
     join needs no such split, and streams rely on per-batch bounds instead.
     """
+
+    def key(text: str) -> Column:
+        return F.rtrim(F.col(text)) if ignore_trailing_spaces else F.col(text)
+
     e = events.select("ts", "userid", "level", "sessionid", "location", "useragent", "song", "artist")
     s = songs.select("title", "artist_name", "song_id", "artist_id")
     if split_hot is None:
         split_hot = not events.isStreaming and not broadcastable(s)
-    salted = split_hot and not ignore_trailing_spaces and not events.isStreaming
-    hot = hot_texts(e) if salted else []
-    if hot:
-        e, s = salt_hot_texts(e, s, hot, HOT_SPLITS)
-    cond = _text_equal(e["song"], s["title"], ignore_trailing_spaces) & _text_equal(
-        e["artist"], s["artist_name"], ignore_trailing_spaces
-    )
+    keys = ["song_key", "artist_key"]
+    hot = {}
+    if split_hot and not events.isStreaming:
+        hot = hot_texts(e.select(key("song").alias("song"), key("artist").alias("artist")))
+    e = e.withColumns({"song_key": key("song"), "artist_key": key("artist")})
+    s = s.withColumns({"song_key": key("title"), "artist_key": key("artist_name")})
     if hot:
-        cond = cond & (e["_salt"] == s["_salt"])
-    return e.join(s, cond, "inner").select(*[e[c] if c in e.columns else s[c] for c in MATCH_COLUMNS])
+        e, s = salt_hot_texts(e, s, hot, split_events)
+        keys.append("_salt")
+    return e.join(s, keys).select(*MATCH_COLUMNS)
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def test_hot_texts_are_split_without_changing_rows(spark, sf):
     events, songs = staged.read_events(spark, sf), staged.read_songs(spark, sf)
     hot = star.hot_texts(events)
     assert 0 < len(hot) <= int(1 / star.HOT_TEXT_SHARE)
-    salted = star.match_events(events, songs, split_hot=True)
+    salted = star.match_events(events, songs, split_hot=True, split_events=50)
     plain = star.match_events(events, songs, split_hot=False)
     assert star.broadcastable(songs)
     assert bag(spark_rows(salted)) == bag(spark_rows(plain))

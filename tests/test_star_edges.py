@@ -236,14 +236,19 @@ def test_a_third_of_events_on_one_text_is_split(spark):
     ]
     full = [(s, 1, t, n, None, 2000, None, a, None, None) for s, t, a, n in catalog]
     songs = spark.createDataFrame(full, schemas.SONG_DATA)
-    assert ("Hot", "Star") in star.hot_texts(ev)
-    e, s = star.salt_hot_texts(ev.select("ts", "userid", "song", "artist"), songs, [("Hot", "Star")], star.HOT_SPLITS)
-    assert e.where("song = 'Hot'").select("_salt").distinct().count() > 8
-    assert s.where("title = 'Hot'").count() == 2 * star.HOT_SPLITS
-    salted = star.match_events(ev, songs, split_hot=True)
-    plain = star.match_events(ev, songs, split_hot=False)
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-    assert salted.where("song = 'Hot'").count() == 200
+    hot = star.hot_texts(ev)
+    assert hot[("Hot", "Star")] == 100
+    keyed = ev.selectExpr("ts", "userid", "song song_key", "artist artist_key")
+    catalog_keys = songs.selectExpr("song_id", "title song_key", "artist_name artist_key")
+    for split_events, splits in ((5, 21), (60, 2)):
+        e, s = star.salt_hot_texts(keyed, catalog_keys, {("Hot", "Star"): 100}, split_events)
+        assert e.count() == 300 and s.count() == 50 + 2 * splits
+        assert e.where("song_key = 'Hot'").select("_salt").distinct().count() > splits / 2
+    for trimmed in (False, True):
+        salted = star.match_events(ev, songs, trimmed, split_hot=True, split_events=5)
+        plain = star.match_events(ev, songs, trimmed, split_hot=False)
+        assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+        assert salted.where("song = 'Hot'").count() == 200
 
 
 def test_arguments_are_checked(spark, built):
