@@ -117,12 +117,15 @@ def _coerce(i: int, rule: ColumnRule) -> tuple[Column, Column]:
     whole_float = (
         floating & (as_double == F.floor(as_double)) & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(9.2e18))
     )
+    # Beyond 64 bits every floating-point number is whole.
+    huge = floating & (F.abs(as_double) >= F.lit(9.2e18)) & (F.abs(as_double) < F.lit(float("inf")))
     present = x.isNotNull() & (kind != "VOID")
     dt = rule.data_type
     if isinstance(dt, T.StringType):
         value = (
             F.when((kind == "STRING") | whole, text)
             .when(whole_float, as_double.cast("decimal(38,0)").cast("string"))
+            .when(huge, F.format_string("%.0f", as_double))
         )
         fails = present & (value.isNull() | (F.octet_length(value) > F.lit(rule.max_bytes or 1 << 30)))
     elif isinstance(dt, (T.IntegerType, T.LongType)):
