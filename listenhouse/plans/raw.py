@@ -9,9 +9,9 @@ argument: trees to read, folders to write, quarantine locations.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,26 +72,25 @@ def compact_events(
     folder per file date (``event_year=2025/event_month=12/event_day=05``), text parts
     kept with their leading zeros; each date is written by as few tasks as adaptive
     rebalancing allows, splitting only oversized dates. With ``load_paths`` and
-    ``load_quarantine``, records that would fail the typed load are quarantined from
-    the same scan, so the tree is read and parsed once.
+    ``load_quarantine``, records that would fail the typed load are quarantined too.
+
+    Each output scans the tree again, as keeping the parsed tree would take several
+    times its size on disk. All scans read the files that were there at the start.
     """
-    # Parsed once, then read by the record write and by both quarantines.
-    lines = raw_files.classified_lines(raw_files.read_event_files(spark, tree)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        dated = raw_files.dated_lines(lines)
-        records = raw_files.with_file_date(dated)
-        if by_file_date:
-            parts = list(schemas.FILE_DATE_COLUMNS)
-            compaction.write_records(records.hint("rebalance", *parts), out, files, partition_by=parts)
-        else:
-            compaction.write_records(records, out, files)
-        compaction.write_quarantine(raw_files.line_rejects(lines), quarantine)
-        if load_paths is not None and load_quarantine:
-            rules = typed_load.event_rules(list(load_paths))
-            bad = typed_load.load_rejects(dated, rules, ["file_path", "line_number"], record_col="_v")
-            compaction.write_quarantine(bad, load_quarantine)
-    finally:
-        lines.unpersist()
+    lines = raw_files.read_event_lines(spark, tree)
+    records = raw_files.with_file_date(raw_files.dated_lines(lines))
+    if by_file_date:
+        parts = list(schemas.FILE_DATE_COLUMNS)
+        compaction.write_records(records.hint("rebalance", *parts), out, files, partition_by=parts)
+    else:
+        compaction.write_records(records, out, files)
+    numbered = raw_files.number_lines(lines)
+    compaction.write_quarantine(raw_files.line_rejects(numbered), quarantine)
+    if load_paths is not None and load_quarantine:
+        rules = typed_load.event_rules(list(load_paths))
+        dated = raw_files.dated_lines(numbered)
+        bad = typed_load.load_rejects(dated, rules, ["file_path", "line_number"], record_col="_v")
+        compaction.write_quarantine(bad, load_quarantine)
 
 
 def compact_songs(
@@ -105,18 +104,15 @@ def compact_songs(
     """Compact the song tree, one document per line, and quarantine bad files.
 
     With ``load_quarantine``, documents that would fail the typed load are
-    quarantined from the same scan.
+    quarantined too. Each output scans the tree again.
     """
-    docs = raw_files.classified_documents(raw_files.read_song_files(spark, tree)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scanned = raw_files.scan_documents(docs)
-        compaction.write_records(scanned.select(F.col("document").alias("record")), out, files)
-        compaction.write_quarantine(raw_files.document_rejects(docs), quarantine)
-        if load_quarantine:
-            bad = typed_load.load_rejects(scanned, typed_load.song_rules(), ["file_path"], record_col="document")
-            compaction.write_quarantine(bad, load_quarantine)
-    finally:
-        docs.unpersist()
+    docs = raw_files.read_song_files(spark, tree)
+    scanned = raw_files.scan_documents(docs)
+    compaction.write_records(scanned.select(F.col("document").alias("record")), out, files)
+    compaction.write_quarantine(raw_files.document_rejects(docs), quarantine)
+    if load_quarantine:
+        bad = typed_load.load_rejects(scanned, typed_load.song_rules(), ["file_path"], record_col="document")
+        compaction.write_quarantine(bad, load_quarantine)
 
 
 def compact_event_files(
@@ -246,6 +242,26 @@ def file_date_lateness(spark: SparkSession, tree: str, paths: Sequence[str]) ->
 # -- whole pipeline ------------------------------------------------------------------
 
 
+def _compact_for_load(
+    spark: SparkSession, event_tree: str, song_tree: str, paths: Sequence[str], work: str, files: int | None
+) -> str:
+    """Compact both trees into a new run folder under ``work``, with all four quarantines."""
+    run = f"{work}/run-{uuid.uuid4().hex[:12]}"
+    compact_raw_trees(
+        spark,
+        event_tree,
+        song_tree,
+        f"{run}/events",
+        f"{run}/songs",
+        f"{run}/rejects/event_lines",
+        f"{run}/rejects/song_documents",
+        files,
+        load_paths=paths,
+        load_quarantines=(f"{run}/rejects/event_loads", f"{run}/rejects/song_loads"),
+    )
+    return run
+
+
 def raw_to_staging(
     spark: SparkSession,
     event_tree: str,
@@ -257,27 +273,20 @@ def raw_to_staging(
 ) -> DataFrame:
     """Compact both trees under ``work``, then load ``log_data`` and ``song_data``.
 
-    All four quarantines are written under ``work``. One row per staging table:
-    ``rows`` loaded and ``rejected`` lines or files left out at any stage.
+    Every run has a folder of its own under ``work``, with its compacted records and
+    quarantines. One row per staging table: ``rows`` loaded and ``rejected`` lines or
+    files left out at any stage.
     """
-    compact_raw_trees(
-        spark,
-        event_tree,
-        song_tree,
-        f"{work}/events",
-        f"{work}/songs",
-        f"{work}/rejects/event_lines",
-        f"{work}/rejects/song_documents",
-        files,
-        load_paths=paths,
-        load_quarantines=(f"{work}/rejects/event_loads", f"{work}/rejects/song_loads"),
-    )
-    wh.append_all({"log_data": load_events(spark, f"{work}/events", paths), "song_data": load_songs(spark, f"{work}/songs")})
+    return _load_staging(spark, _compact_for_load(spark, event_tree, song_tree, paths, work, files), paths, wh)
+
+
+def _load_staging(spark: SparkSession, run: str, paths: Sequence[str], wh: Warehouse) -> DataFrame:
+    wh.append_all({"log_data": load_events(spark, f"{run}/events", paths), "song_data": load_songs(spark, f"{run}/songs")})
     rejected = {
-        "log_data": spark.read.parquet(f"{work}/rejects/event_lines").count()
-        + spark.read.parquet(f"{work}/rejects/event_loads").count(),
-        "song_data": spark.read.parquet(f"{work}/rejects/song_documents").count()
-        + spark.read.parquet(f"{work}/rejects/song_loads").count(),
+        "log_data": spark.read.parquet(f"{run}/rejects/event_lines").count()
+        + spark.read.parquet(f"{run}/rejects/event_loads").count(),
+        "song_data": spark.read.parquet(f"{run}/rejects/song_documents").count()
+        + spark.read.parquet(f"{run}/rejects/song_loads").count(),
     }
     counts = {r["table_name"]: r["row_count"] for r in wh.row_counts(schemas.STAGING_TABLES).collect()}
     return spark.createDataFrame(
@@ -311,9 +320,16 @@ def rebuild_warehouse(
     files: int | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Drop and recreate the seven tables, then load and transform from the raw trees."""
+    """Drop and recreate the seven tables, then load and transform from the raw trees.
+
+    The trees are read, checked and compacted first, so a failure there leaves the old
+    tables as they were.
+    """
+    run = _compact_for_load(spark, event_tree, song_tree, paths, work, files)
     wh.reset(buckets)
-    return load_and_transform(spark, event_tree, song_tree, paths, wh, work, files)
+    _load_staging(spark, run, paths, wh)
+    staged.build_star_schema_into(wh)
+    return wh.row_counts()
 
 
 def raw_to_top_songs(
@@ -354,8 +370,14 @@ def create_dated_staging(wh: Warehouse, table: str = DATED_STAGING) -> None:
     wh.create_table(table, schemas.LOG_DATA_WITH_FILE_DATE, partition_columns=schemas.FILE_DATE_COLUMNS)
 
 
-def _dated_rows(spark: SparkSession, tree: str, paths: Sequence[str], glob: str = "*.json") -> DataFrame:
-    lines = raw_files.read_event_files(spark, tree, glob)
+def _dated_rows(
+    spark: SparkSession, tree: str, paths: Sequence[str], dates: Sequence[tuple[str, str, str]] | None = None
+) -> DataFrame:
+    """Loadable events with their file date, of all files or of those with one of ``dates``."""
+    lines = raw_files.read_event_lines(spark, tree)
+    if dates is not None:
+        parts = raw_files.file_date_parts(F.col("file_path"))
+        lines = lines.where(parts.isin([F.array(*map(F.lit, date)) for date in dates]))
     dated = raw_files.dated_lines(lines)
     rules = typed_load.event_rules(list(paths))
     typed = typed_load.typed_records(dated, "_v", rules)
@@ -389,11 +411,7 @@ def reload_file_dates(
     wanted = sorted(set(dates))
     if not wanted:
         return
-    glob = "{" + ",".join(f"{y}-{m}-{d}{raw_files.EVENT_FILE_SUFFIX}" for y, m, d in wanted) + "}"
-    keep = F.lit(False)
-    for y, m, d in wanted:
-        keep = keep | ((F.col("event_year") == y) & (F.col("event_month") == m) & (F.col("event_day") == d))
-    rows = wh.conform(table, _dated_rows(spark, tree, paths, glob).where(keep))
+    rows = wh.conform(table, _dated_rows(spark, tree, paths, wanted))
     # At most one row per requested date reaches the driver.
     present = {tuple(r) for r in rows.select(*schemas.FILE_DATE_COLUMNS).distinct().collect()}
     mode_key = "spark.sql.sources.partitionOverwriteMode"

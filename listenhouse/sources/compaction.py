@@ -41,7 +41,9 @@ def read_records(spark: SparkSession, out: str) -> DataFrame:
 def read_dated_records(spark: SparkSession, out: str) -> DataFrame:
     """Records of a folder partitioned by file date, with the date parts kept as text."""
     schema = "value string, " + ", ".join(f"{c} string" for c in FILE_DATE_COLUMNS)
-    return spark.read.schema(schema).text(out).select(F.col("value").alias("record"), *FILE_DATE_COLUMNS)
+    # A folder name can't tell an empty part from a missing one; file names only have empty ones.
+    parts = [F.coalesce(c, F.lit("")).alias(c) for c in FILE_DATE_COLUMNS]
+    return spark.read.schema(schema).text(out).select(F.col("value").alias("record"), *parts)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:

@@ -3,8 +3,9 @@
 An event tree holds JSON-lines files named ``<year>-<month>-<day>-events.json`` at
 any depth; a song tree holds one JSON document per file, possibly pretty-printed.
 Only names ending in ``.json`` are read (``.json.tmp``, ``.txt`` and the like are
-ignored). Files are read whole, one row per file, so every line keeps its 1-based
-number; raw trees consist of small files by nature, which is why they get compacted.
+ignored). Event files are read line by line in splits, so one large file feeds many
+tasks; lines get their 1-based numbers from the line counts of the splits before them,
+and only where the numbers are returned. Song files are read whole, one row per file.
 
 Validity is strict JSON: exactly one value, no ``NaN``, single quotes, trailing
 commas, leading zeros or duplicate keys. Instead of stopping at the first bad line
@@ -16,7 +17,7 @@ several whole documents from trailing garbage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenhouse.functions.pyhelpers import document_reason_udf
@@ -26,22 +27,52 @@ from listenhouse.workspace import qualified
 EVENT_FILE_SUFFIX = "-events.json"
 
 
-def read_whole_files(spark: SparkSession, tree: str, glob: str = "*.json") -> DataFrame:
-    """``(file_path, body)`` per file below ``tree`` whose name matches ``glob``.
+def relative_path(spark: SparkSession, tree: str) -> Column:
+    """The file's path from the tree's own folder name on (``log_data/2025/12/...``)."""
+    parent = qualified(spark, tree).rsplit("/", 1)[0] + "/"
+    # The path comes URL-encoded, but for "+", which stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 30)).otherwise(path)
+
+
+def read_whole_files(spark: SparkSession, tree: str) -> DataFrame:
+    """``(file_path, body)`` per ``.json`` file below ``tree``."""
+    whole = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json").text(tree, wholetext=True)
+    return whole.select(relative_path(spark, tree).alias("file_path"), F.col("value").alias("body"))
 
-    ``file_path`` is relative to the tree's parent folder, so it starts with the
-    tree's own folder name (``log_data/2025/12/...``).
+
+def read_event_lines(spark: SparkSession, tree: str) -> DataFrame:
+    """``(file_path, split_start, line)`` for every line of every event file below ``tree``.
+
+    ``split_start`` is the byte at which the line's split of the file begins.
     """
-    parent = qualified(spark, tree).rsplit("/", 1)[0] + "/"
-    whole = spark.read.options(recursiveFileLookup="true", pathGlobFilter=glob).text(tree, wholetext=True)
-    path = F.col("_metadata.file_path")
-    rel = F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 30)).otherwise(path)
-    return whole.select(rel.alias("file_path"), F.col("value").alias("body"))
+    lines = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json", lineSep="\n").text(tree)
+    return lines.select(
+        relative_path(spark, tree).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(file_path, line_number, line)`` from the direct result of ``read_event_lines``.
+
+    The lines of a split have consecutive ids. One more scan finds each split's first id
+    and line count, a row per split, from which the number of its first line follows.
+    """
+    placed = lines.withColumn("_id", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = placed.groupBy("file_path", "split_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
+    splits = splits.select("file_path", "split_start", shift.alias("_shift"))
+    return placed.join(splits, ["file_path", "split_start"]).select(
+        "file_path", (F.col("_id") + F.col("_shift")).cast("int").alias("line_number"), "line"
+    )
 
 
-def read_event_files(spark: SparkSession, tree: str, glob: str = "*.json") -> DataFrame:
+def read_event_files(spark: SparkSession, tree: str) -> DataFrame:
     """``(file_path, line_number, line)`` for every line of every event file below ``tree``."""
-    return event_lines_of(read_whole_files(spark, tree, glob))
+    return number_lines(read_event_lines(spark, tree))
 
 
 def event_lines_of(files: DataFrame) -> DataFrame:
@@ -115,14 +146,13 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 def dated_lines(lines: DataFrame) -> DataFrame:
     """Valid event lines of files with a three-part date name, with the parsed record.
 
-    Columns: ``file_path, line_number, _v`` and the text parts ``event_year``,
-    ``event_month``, ``event_day`` (unchecked, leading zeros kept). Accepts raw or
-    already classified lines.
+    Columns: ``file_path``, ``line_number`` if the lines have it, ``_v`` and the text
+    parts ``event_year``, ``event_month``, ``event_day`` (unchecked, leading zeros kept).
+    Accepts raw or already classified lines.
     """
     c = classified_lines(lines).where((F.col("_state") == "object") & F.col("_dated"))
     return c.select(
-        "file_path",
-        "line_number",
+        *[name for name in ("file_path", "line_number") if name in c.columns],
         "_v",
         *[F.col("_parts")[i].alias(name) for i, name in enumerate(FILE_DATE_COLUMNS)],
     )

@@ -22,7 +22,7 @@ from listenhouse.operators import quality, ranking, star
 from listenhouse.plans import staged
 from listenhouse.sources import raw_files, typed_load
 from listenhouse.sources.warehouse import Warehouse
-from listenhouse.workspace import checkpoint_root, fresh_location, qualified
+from listenhouse.workspace import checkpoint_root, fresh_location
 
 # -- sources ----------------------------------------------------------------------
 
@@ -46,14 +46,11 @@ def whole_files_stream(
     spark: SparkSession, tree: str, glob: str = "*.json", files_per_batch: int | None = None
 ) -> DataFrame:
     """``(file_path, body)`` of each file that lands below ``tree``, taken once."""
-    parent = qualified(spark, tree).rsplit("/", 1)[0] + "/"
     reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     whole = reader.text(tree, wholetext=True)
-    path = F.col("_metadata.file_path")
-    rel = F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 30)).otherwise(path)
-    return whole.select(rel.alias("file_path"), F.col("value").alias("body"))
+    return whole.select(raw_files.relative_path(spark, tree).alias("file_path"), F.col("value").alias("body"))
 
 
 # -- running ----------------------------------------------------------------------

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import bag, spark_rows
+from conftest import bag, spark_rows, write_file
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from listenhouse import schemas
@@ -84,6 +85,33 @@ def test_rebuild_is_repeatable_and_leaves_other_tables(spark, trees, paths, tmp_
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1)) and len(top) == 10
 
 
+def test_rebuild_sees_new_files_and_keeps_the_tables_when_inputs_fail(spark, paths, tmp_path):
+    # Made-up event and song files.
+    write_file(str(tmp_path), "log_data/2025-12-01-events.json", '{"userId": "1", "page": "Home"}\n')
+    write_file(str(tmp_path), "song_data/a.json", '{"song_id": "S1", "title": "T"}')
+    events, songs, work = (str(tmp_path / n) for n in ("log_data", "song_data", "work"))
+    wh = Warehouse.fresh(spark)
+    raw.compact_raw_trees(spark, events, songs, f"{work}/events", f"{work}/songs", f"{work}/rejects/event_lines", f"{work}/rejects/song_documents")
+    raw.rebuild_warehouse(spark, events, songs, paths, wh, work)
+    assert wh.table("log_data").count() == 1
+    write_file(str(tmp_path), "log_data/2025-12-02-events.json", '{"userId": "2", "page": "Home"}\n')
+    raw.rebuild_warehouse(spark, events, songs, paths, wh, work)
+    assert wh.table("log_data").count() == 2
+    with pytest.raises(AnalysisException):
+        raw.rebuild_warehouse(spark, events, f"{songs}_missing", paths, wh, work)
+    assert wh.table("log_data").count() == 2 and wh.table("dim_songs").count() == 1
+
+
+def test_reload_reads_all_files_of_a_date(spark, paths, tmp_path):
+    # Made-up event files; the second name holds the suffix twice and has the same date.
+    for name, user in (("2025-12-15-events.json", "1"), ("2025-12-15-events.json-events.json", "2"), ("2025-12-16-events.json", "3")):
+        write_file(str(tmp_path), f"log_data/{name}", f'{{"userId": "{user}"}}\n')
+    tree = str(tmp_path / "log_data")
+    wh = _full_dated_load(spark, (tree,), paths)
+    raw.reload_file_dates(spark, tree, paths, wh, [("2025", "12", "15")])
+    assert sorted(r.userid for r in wh.table(raw.DATED_STAGING).collect()) == ["1", "2", "3"]
+
+
 def test_staging_counts_with_rejects(spark, trees, paths, tmp_path, raw_tables):
     wh = Warehouse.fresh(spark)
     wh.create_tables(tables=list(schemas.STAGING_TABLES))

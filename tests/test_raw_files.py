@@ -248,3 +248,40 @@ def test_text_after_a_json_value_is_never_dropped(spark):
     }
     frame = spark.createDataFrame([(line,) for line in lines], "line string")
     assert {r.line: r._state for r in raw_files.classify_json(frame, "line").collect()} == lines
+
+
+def test_large_event_files_are_read_in_splits(spark, tmp_path):
+    # Made-up lines, some of them blank or broken, in one file of many splits.
+    lines = [("" if i % 7 == 0 else "{" if i % 11 == 0 else f'{{"n": {i}}}') for i in range(1, 2001)]
+    write_file(str(tmp_path), "log_data/2025-12-01-events.json", "\n".join(lines))
+    write_file(str(tmp_path), "log_data/2025-12-02-events.json", '{"n": 1}\n{')
+    tree = str(tmp_path / "log_data")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1000")
+    try:
+        numbered = raw_files.read_event_files(spark, tree)
+        assert raw_files.read_event_lines(spark, tree).select("split_start").distinct().count() > 5
+        got = {(r.file_path, r.line_number): r.line for r in numbered.collect()}
+        rejects = raw.event_line_rejects(spark, tree, str(tmp_path / "q")).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(got) == 2002
+    assert [line for (_, _), line in sorted(got.items())][:2000] == lines
+    assert {r.line_number for r in rejects if "12-01" in r.file_path} == {i for i, x in enumerate(lines, 1) if x == "{"}
+
+
+def test_paths_come_back_as_in_the_tree(spark, tmp_path):
+    name = "log_data/a b+c%20d/2025--04-events.json"
+    write_file(str(tmp_path), name, '{"userId": 1}\n')
+    tree = str(tmp_path / "log_data")
+    assert [r.file_path for r in raw.scan_event_lines(spark, tree).collect()] == [name]
+    dates = raw.compact_events_by_file_date(spark, tree, str(tmp_path / "out"), str(tmp_path / "q")).collect()
+    assert [tuple(r) for r in dates] == [("2025", "", "04", 1)]
+
+
+def test_whole_numbers_beyond_64_bits_load_as_text(spark):
+    records = spark.createDataFrame([('{"title": 1e19, "year": 2000}',), ('{"title": "t", "year": 1e19}',)], "record string")
+    assert [r.title for r in typed_load.load_records(records, typed_load.song_rules()).collect()] == ["1" + "0" * 19]
+    bad = typed_load.load_rejects(records, typed_load.song_rules(), ["record"]).collect()
+    assert [r.column_name for r in bad] == ["year"]
