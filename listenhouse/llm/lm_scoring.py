@@ -1,9 +1,8 @@
 """Score texts by language models learned from the corpus itself.
 
 Two models are learned from all documents but a held-out fifth. The plain one counts words.
-The other is a causal self-attention model over subword ids: every training document gives
-one passage, each task improves the model on the passages of its partition, and the mean
-of all tasks' weights starts the next round.
+The other is a causal self-attention model over subword ids: each task improves the model on
+the whole texts of its partition, and the mean of all tasks' weights starts the next round.
 
 Word counts grow with the corpus and stay distributed. Only words above a fixed share of all
 tokens, of which there can be ``FREQUENT`` at most, are sent to the tasks; the counts of all
@@ -12,7 +11,7 @@ other words are joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,10 @@ from pyspark.sql import functions as F
 
 from listenhouse.llm import attention
 from listenhouse.llm.subwords import encoder
-from listenhouse.llm.textbatches import NOT_SPACE, SPACES, flat, runs, split_words
+from listenhouse.llm.textbatches import NOT_SPACE, flat, runs, split_words
 
 FREQUENT = 1 << 22
 ROUNDS = 3
-PASSAGE_BYTES = 320
 END = np.uint64(0)
 """Stands for the end of a text among word hashes."""
 
@@ -56,56 +54,73 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _passages(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """From every text, the subword ids of a passage that starts at a place its bytes decide."""
+def _token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``ids``: the bytes of every whole text's subword ids and its end, in the smallest type for them."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, "text"):
-            data, starts = flat(run.column("text"))
-            parts = []
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                start = a + (2654435761 * (b - a) + int(data[a:b][:64].sum())) % max(b - a - PASSAGE_BYTES, 1)
-                spaces = a + np.flatnonzero(SPACES[data[a:b][start - a : start - a + 200]]) + (start - a)
-                start = int(spaces[0]) if start > a and len(spaces) else a
-                parts.append(data[start : min(b, start + PASSAGE_BYTES)].tobytes().decode(errors="ignore"))
-            ids, ends = encoder(tokenizer).encode_with_end(pa.array(parts, pa.string()), end_id)
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
-            yield pa.RecordBatch.from_arrays([lists], names=["ids"])
+            ids, starts = encoder(tokenizer).encode_with_end(run.column("text"), end_id)
+            ids = ids.astype(np.min_scalar_type(end_id))
+            texts = [ids[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["ids"])
 
-    return docs.select("text").mapInArrow(cut, "ids array<int>")
+    return docs.select("text").mapInArrow(encode, "ids binary")
 
 
-def _training_windows(lists: pa.Array, of: np.ndarray) -> np.ndarray:
-    """Rows of classes, end to end over the passages."""
-    classes = of[lists.flatten().to_numpy()]
-    rows = len(classes) // (attention.SPAN + 1)
-    return classes[: rows * (attention.SPAN + 1)].reshape(rows, attention.SPAN + 1)
+def _read_ids(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[np.ndarray]:
+    for run in runs(batches, "ids"):
+        yield flat(run.column("ids"))[0].view(np.min_scalar_type(end_id))
+
+
+def _count(tokens: DataFrame, size: int, numbers: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """How often each number below ``size`` is among those that ``numbers`` makes of all rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(size, np.int64)
+        for some in numbers(batches):
+            n += np.bincount(some, minlength=size)
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], names=["at", "n"])
+
+    counts = np.zeros(size)
+    for row in tokens.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():  # size at most
+        counts[row["at"]] = row["n"]
+    return counts
 
 
 def fit(docs: DataFrame, tokenizer: str, end_id: int, rounds: int = ROUNDS) -> tuple[attention.Classes, np.ndarray]:
-    """Learn the attention model from one passage of every document."""
-    passages = _passages(docs, tokenizer, end_id).checkpoint()
-    counts = np.zeros(end_id + 1)
-    for row in passages.select(F.explode("ids").alias("id")).groupBy("id").count().collect():  # one for each subword
-        counts[row["id"]] = row["count"]
-    classes = attention.make_classes(counts)
-    weights = attention.first_weights()
+    """Learn the attention model from the whole text of every document."""
+    tokens = _token_ids(docs, tokenizer, end_id).checkpoint()
+    classes = attention.make_classes(_count(tokens, end_id + 1, lambda batches: _read_ids(batches, end_id)))
+
+    def windows(batches: Iterator[pa.RecordBatch], of: np.ndarray) -> Iterator[np.ndarray]:
+        return attention.training_windows((of[ids] for ids in _read_ids(batches, end_id)), of[end_id])
+
+    def pairs(batches: Iterator[pa.RecordBatch], of: np.ndarray = classes.of) -> Iterator[np.ndarray]:
+        for rows in windows(batches, of):
+            yield (rows[:, :-1] * attention.CLASSES + rows[:, 1:]).ravel()
+
+    weights = attention.first_weights(_count(tokens, attention.CLASSES**2, pairs).reshape(attention.CLASSES, -1))
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast((classes.of, weights))
 
         def improve(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             of, vector = shared.value
-            rows = 0
-            for batch in batches:
-                windows = _training_windows(batch.column("ids"), of)
-                vector = attention.train(vector, windows)
-                rows += len(windows)
-            if rows:
-                columns = [pa.array(np.arange(len(vector))), pa.array(vector * float(rows), pa.float64()), pa.array(np.full(len(vector), rows))]
-                yield pa.RecordBatch.from_arrays(columns, names=["at", "value", "rows"])
-
-        sums = passages.mapInArrow(improve, "at long, value double, rows long").groupBy("at")
-        for row in sums.agg((F.sum("value") / F.sum("rows")).alias("value")).collect():  # one for each weight
+            seen = 0
+
+            def counted() -> Iterator[np.ndarray]:
+                nonlocal seen
+                for rows in windows(batches, of):
+                    seen += rows[:, 1:].size
+                    yield rows
+
+            vector = attention.train(vector, counted())
+            if seen:
+                columns = [pa.array(np.arange(len(vector))), pa.array(vector * float(seen), pa.float64()), pa.array(np.full(len(vector), seen))]
+                yield pa.RecordBatch.from_arrays(columns, names=["at", "value", "tokens"])
+
+        sums = tokens.mapInArrow(improve, "at long, value double, tokens long").groupBy("at")
+        for row in sums.agg((F.sum("value") / F.sum("tokens")).alias("value")).collect():  # one for each weight
             weights[row["at"]] = row["value"]
     return classes, weights
 
