@@ -125,7 +125,7 @@ class Signature:
 
 
 def _signature(label: str, confidence: float, keywords: str, pattern: str) -> Signature:
-    spaced = pattern.replace("@", "(?:the )?").replace(" ", r"\s+").replace(r")?\s+", r")?\s*")
+    spaced = pattern.replace("@", "(?:the )?").replace(" ?", r"\s*").replace(" ", r"\s+").replace(r")?\s+", r")?\s*")
     return Signature(label, confidence, tuple(keywords.split()), re.compile(spaced, re.IGNORECASE))
 
 
@@ -139,7 +139,7 @@ def signatures() -> tuple[Signature, ...]:
         found += [
             _signature(label, 1.0, "spdx", rf"spdx-license-identifier:\s*{spdx}(?![\w.+-]*\w)"),
             _signature(label, 0.95, words, rf"(?:licen[sc]ed|released|distributed|available|published) under (?:@terms of )?@{name}(?![\w-])"),
-            _signature(label, 0.7, f"{words} {_first_words(name)}", rf"(?<![\w-])@{name}(?![\w-])"),
+            _signature(label, 0.7, f"{words} {_first_words(name, spdx)}", rf"(?<![\w-])@{name}(?![\w-])"),
             _signature(label, 0.8, "opensource spdx org", rf"(?:opensource|spdx)\.org/licenses/{spdx}(?![\w-])"),
         ]
     for line in PASSAGES.strip().splitlines():
@@ -148,9 +148,14 @@ def signatures() -> tuple[Signature, ...]:
     return tuple(sorted(found, key=lambda s: -s.confidence))
 
 
-def _first_words(name: str) -> str:
-    """Plain words with which the name may start; a text with the name has one of them."""
-    return " ".join(sorted(set(re.findall(r"[a-z0-9]{2,}", re.sub(r"\\.|\[.*?\]", " ", name)))))
+def _first_words(name: str, spdx: str) -> str:
+    """Plain words with which the name may start, also with the version joined on, as in ``gplv3``.
+
+    A text with the name has one of them.
+    """
+    plain = set(re.findall(r"[a-z0-9]{2,}", re.sub(r"\\.|\[.*?\]", " ", name)))
+    joined = {f"{word}{v}{major}" for word in plain for v in ("", "v") for major in re.findall(r"-(\d)", spdx)}
+    return " ".join(sorted(plain | joined))
 
 
 def detect(text: str, rules: list[Signature]) -> list[tuple[str, float, int, int]]:
