@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BINS = 12
-SUFFIX_BUCKETS = 4096
-"""Host suffixes are hashed to so many buckets, which bounds their statistics."""
+HOT_SHARE = 1000
+"""Host suffixes with over one in so many URLs are sent to all tasks; there are fewer than that."""
 MEASURES = ("length", "depth", "digits", "entropy", "parameters", "labels", "suffix_blocked")
 
 Rule = tuple[str, str]
@@ -40,12 +40,28 @@ def matched_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _suffix_bucket() -> Column:
-    return F.pmod(F.xxhash64(F.substring_index("host", ".", -2)), F.lit(SUFFIX_BUCKETS)).cast("int")
+def with_suffix_counts(urls: DataFrame) -> tuple[DataFrame, int, int]:
+    """Add ``suffix_n`` and ``suffix_bad``: labelled and blocked URLs with the same last two host labels.
 
-
-def _measures(suffixes: dict[int, tuple[int, int]], usual: float) -> dict[str, Column]:
-    """``suffixes``: labelled and blocked URLs by bucket; ``usual``: the share blocked of all."""
+    ``urls`` needs ``host`` and ``blocked`` (0, 1 or null without a label). The numbers of all
+    labelled and blocked URLs are returned, too. Counts are joined by suffix, but for hot
+    suffixes, whose URLs are dealt out evenly.
+    """
+    urls = urls.withColumn("_suffix", F.substring_index("host", ".", -2))
+    sums = F.count("*").alias("_all"), F.count("blocked").alias("_n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("_bad")
+    counts = urls.groupBy("_suffix").agg(*sums).checkpoint()
+    total, n, bad = (x or 0 for x in counts.agg(F.sum("_all"), F.sum("_n"), F.sum("_bad")).first())
+    is_hot = F.col("_all") * HOT_SHARE > total
+    hot = counts.where(is_hot).select("_suffix", F.col("_n").alias("_hot_n"), F.col("_bad").alias("_hot_bad"))
+    rest = counts.where(~is_hot).select(F.col("_suffix").alias("_key"), "_n", "_bad")
+    alone = F.concat(F.lit("/"), F.monotonically_increasing_id())  # no host has a slash
+    keyed = urls.join(F.broadcast(hot), "_suffix", "left").withColumn("_key", F.when(F.col("_hot_n").isNull(), F.col("_suffix")).otherwise(alone))
+    found = keyed.join(rest, "_key", "left").withColumns({"suffix_n": F.coalesce("_hot_n", "_n"), "suffix_bad": F.coalesce("_hot_bad", "_bad")})
+    return found.drop("_key", "_suffix", "_hot_n", "_hot_bad", "_n", "_bad"), n, bad
+
+
+def _measures(usual: float) -> dict[str, Column]:
+    """``usual`` is the share blocked of all labelled URLs."""
     url = F.coalesce(F.col("url"), F.lit(""))
     size = F.greatest(F.length(url), F.lit(1))
     signs = F.filter(F.split(url, ""), lambda c: c != "")
@@ -53,10 +69,6 @@ def _measures(suffixes: dict[int, tuple[int, int]], usual: float) -> dict[str, C
     def share(sign: Column) -> Column:
         return F.size(F.filter(signs, lambda c: c == sign)) / size
 
-    def looked_up(values: list[float]) -> Column:
-        return F.get(F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>"), F.col("_suffix"))
-
-    counts = [suffixes.get(b, (0, 0)) for b in range(SUFFIX_BUCKETS)]
     return {
         "length": F.length(url),
         "depth": F.size(F.filter(F.split("path", "/"), lambda part: part != "")),
@@ -64,7 +76,7 @@ def _measures(suffixes: dict[int, tuple[int, int]], usual: float) -> dict[str, C
         "entropy": -F.aggregate(F.array_distinct(signs), F.lit(0.0), lambda total, c: total + share(c) * F.log2(share(c))),
         "parameters": F.length(F.regexp_replace(url, "[^?&]+", "")),
         "labels": F.size(F.split("host", "[.]")),
-        "suffix_blocked": looked_up([(bad + 2 * usual) / (n + 2) for n, bad in counts]),
+        "suffix_blocked": (F.col("suffix_bad") + 2 * usual) / (F.col("suffix_n") + 2),
     }
 
 
@@ -72,18 +84,16 @@ class UrlModel:
     """Boosted trees over binned measures; ``trees`` map a node (1 is the root, then 2k and
     2k + 1) to its split (measure, last bin on the left) or to what a leaf adds."""
 
-    def __init__(self, suffixes: dict[int, tuple[int, int]], edges: dict[str, list[float]]) -> None:
-        self.suffixes = suffixes
-        self.edges = edges
-        total, bad = (sum(counts[i] for counts in suffixes.values()) for i in (0, 1))
-        self.share = (bad + 1) / (total + 2)
+    def __init__(self, share: float) -> None:
+        self.share = share
+        self.edges: dict[str, list[float]] = {m: [] for m in MEASURES}
         self.trees: list[dict[int, tuple[str, int] | float]] = []
 
     def binned(self, urls: DataFrame) -> DataFrame:
         """Replace each measure by its bin."""
-        measured = urls.withColumn("_suffix", _suffix_bucket()).withColumns(_measures(self.suffixes, self.share))
+        measured = urls.withColumns(_measures(self.share))
         bins = {m: sum(((F.col(m) > e).cast("int") for e in self.edges[m]), F.lit(0)) for m in MEASURES}
-        return measured.withColumns(bins).drop("_suffix")
+        return measured.withColumns(bins)
 
     def margin(self) -> Column:
         """Log odds of a block beyond those of all labelled URLs.
@@ -101,17 +111,17 @@ def _descend(tree: dict, node: int, leaf) -> Column:
     return F.when(F.col(split[0]) <= split[1], left).otherwise(right)
 
 
-def fit(labelled: DataFrame, trees: int = 8, depth: int = 3, rate: float = 0.4) -> UrlModel:
-    """Learn from ``labelled`` (``url``, ``host``, ``path``, ``blocked`` 0 or 1).
+def fit(labelled: DataFrame, n: int, bad: int, trees: int = 8, depth: int = 3, rate: float = 0.4) -> UrlModel:
+    """Learn from the ``n`` rows of ``labelled``, of which ``bad`` are blocked.
 
+    It needs ``url``, ``path``, ``blocked`` (0 or 1) and the columns of ``with_suffix_counts``.
     All rows count. Equal rows of bins are summed first, and the boosting steps read only
     those sums. Without rows the model has no trees and blocks nothing.
     """
-    by_suffix = labelled.groupBy(_suffix_bucket().alias("b")).agg(F.count("*").alias("n"), F.sum("blocked").alias("bad"))
-    model = UrlModel({r["b"]: (r["n"], r["bad"]) for r in by_suffix.collect()}, {m: [] for m in MEASURES})
-    if not model.suffixes:
+    model = UrlModel((bad + 1) / (n + 2))
+    if not n:
         return model
-    measured = labelled.withColumn("_suffix", _suffix_bucket()).withColumns(_measures(model.suffixes, model.share))
+    measured = labelled.withColumns(_measures(model.share))
     at = [i / BINS for i in range(BINS + 1)]
     cuts = measured.agg(*(F.percentile_approx(m, at, 1000).alias(m) for m in MEASURES)).first()
     for m in MEASURES:  # borders lie halfway, so that a value unseen so far joins the nearer one
@@ -167,9 +177,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         raise ValueError("each rule needs a verdict of its own, allow or block")
     parts = with_parts(pages.drop("host", "path", "rule", "verdict")).withColumn("rule", matched_rule(rules))
     blocked = F.col("rule").isin([text for text, verdict in verdicts.items() if verdict == "block"])
-    labelled = parts.where("rule is not null").select("url", "host", "path", blocked.cast("int").alias("blocked"))
-    model = fit(labelled)
+    blocked = F.when(F.col("rule").isNotNull(), blocked.cast("int"))
     added = F.struct(*(F.col(c) for c in parts.columns)).alias("_row")
-    scored = model.binned(parts.select(added, "url", "host", "path", "rule")).withColumn("_margin", model.margin())
-    decided = F.when(F.col("rule").isNotNull(), blocked).otherwise(F.col("_margin") > 0)
+    urls, n, bad = with_suffix_counts(parts.select(added, "url", "host", "path", blocked.alias("blocked")))
+    model = fit(urls.where("blocked is not null"), n, bad)
+    scored = model.binned(urls).withColumn("_margin", model.margin())
+    decided = F.coalesce(F.col("blocked") == 1, F.col("_margin") > 0)
     return scored.select(F.when(decided, "block").otherwise("allow").alias("verdict"), "_row").select("_row.*", "verdict")
