@@ -8,11 +8,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listenhouse.llm import (
     decontamination,
+    exact_copies,
     license_scan,
     lm_scoring,
+    manifest,
     ngram_join,
     packing,
     quality_model,
@@ -20,6 +23,7 @@ from listenhouse.llm import (
     sharding,
     token_files,
     url_filter,
+    vector_clusters,
 )
 from listenhouse.workspace import fresh_location
 
@@ -93,3 +97,23 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under models learned from the corpus."""
     return lm_scoring.score_documents(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), end_id=50256)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in eight clusters, after ten rounds."""
+    return vector_clusters.cluster_vectors(table(spark, data_dir, "embeddings"), k=8, rounds=10)
+
+
+def copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one to keep of each."""
+    return exact_copies.copy_groups(table(spark, data_dir, "documents"))
+
+
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def tampering_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, and whether it exposes a third of them whose texts were lower-cased."""
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    present = F.when(chosen, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    return manifest.prove_documents(table(spark, data_dir, "documents"), present)
