@@ -1,9 +1,10 @@
-"""The two per-row Python helpers, as Arrow-batched pandas UDFs.
+"""The few helpers that run in Python on executors.
 
-Everything else runs as built-in Spark expressions. These two need Python's
-``unicodedata`` (NFC normalization) and ``json`` (telling several whole documents
-from trailing garbage). Both run only on small, pre-reduced inputs: distinct text
-pairs, and song files whose first JSON value is followed by more text.
+Everything else runs as built-in Spark expressions. Two need Python's ``unicodedata``
+(NFC normalization) and ``json`` (telling several whole documents from trailing garbage),
+and one opens files that Spark's readers pass over. All run only on small, pre-reduced
+inputs: distinct text pairs, song files whose first JSON value is followed by more text,
+and files whose names start with ``_`` or ``.``.
 
 The module is shipped to executors by value, so workers need no installed copy of
 the package to run them.
@@ -11,11 +12,16 @@ the package to run them.
 
 from __future__ import annotations
 
+import io
+import itertools
 import json
 import sys
 import unicodedata
+from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
+import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,4 +90,31 @@ def document_reason_udf(bodies: pd.Series) -> pd.Series:
     return bodies.map(document_reason, na_action="ignore")
 
 
+LINES_PER_BATCH = 10_000
+
+
+def _open(path: str):
+    """A byte stream of the file at a Hadoop path."""
+    if path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem().open_input_stream("/" + path[len("file:") :].lstrip("/"))
+    scheme, rest = path.split("://", 1)
+    system, name = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{quote(rest)}")
+    return system.open_input_stream(name)
+
+
+def file_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(path, value)`` for every line of the files in ``path``, in order."""
+    for path in (p for batch in batches for p in batch["path"]):
+        with _open(path) as raw, io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n") as text:
+            while lines := list(itertools.islice(text, LINES_PER_BATCH)):
+                yield pd.DataFrame({"path": path, "value": [line.removesuffix("\n") for line in lines]})
+
+
+def file_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(path, value)`` with the whole content of every file in ``path``."""
+    for path in (p for batch in batches for p in batch["path"]):
+        with _open(path) as raw:
+            yield pd.DataFrame({"path": [path], "value": [raw.read().decode("utf-8", errors="replace")]})
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,8 +19,9 @@ from listenhouse import schemas
 from listenhouse.functions.timeparts import event_time
 from listenhouse.operators import ranking
 from listenhouse.plans import staged
-from listenhouse.sources import compaction, raw_files, typed_load
+from listenhouse.sources import compaction, intake, raw_files, typed_load
 from listenhouse.sources.warehouse import Warehouse
+from listenhouse.workspace import fresh_location
 
 # -- scans and rejects -----------------------------------------------------------
 
@@ -74,22 +75,23 @@ def compact_events(
     rebalancing allows, splitting only oversized dates. With ``load_paths`` and
     ``load_quarantine``, records that would fail the typed load are quarantined too.
 
-    Each output scans the tree again, as keeping the parsed tree would take several
-    times its size on disk. All scans read the files that were there at the start.
+    The tree is scanned and parsed once, into a stored table from which all outputs are written.
     """
     lines = raw_files.read_event_lines(spark, tree)
-    records = raw_files.with_file_date(raw_files.dated_lines(lines))
+    if load_paths is not None and load_quarantine:
+        sorted_lines = intake.sort_event_lines(lines, load_paths).drop(*schemas.LOG_DATA.names)
+    else:
+        sorted_lines = intake.parse_event_lines(lines)
+    numbered = raw_files.number_lines(sorted_lines)
+    records = numbered.where("record IS NOT NULL")
     if by_file_date:
         parts = list(schemas.FILE_DATE_COLUMNS)
         compaction.write_records(records.hint("rebalance", *parts), out, files, partition_by=parts)
     else:
         compaction.write_records(records, out, files)
-    numbered = raw_files.number_lines(lines)
-    compaction.write_quarantine(raw_files.line_rejects(numbered), quarantine)
-    if load_paths is not None and load_quarantine:
-        rules = typed_load.event_rules(list(load_paths))
-        dated = raw_files.dated_lines(numbered)
-        bad = typed_load.load_rejects(dated, rules, ["file_path", "line_number"], record_col="_v")
+    compaction.write_quarantine(numbered.where("reason IS NOT NULL").select("file_path", "line_number", "reason"), quarantine)
+    if "column_name" in numbered.columns:
+        bad = numbered.where("column_name IS NOT NULL").select("file_path", "line_number", "column_name")
         compaction.write_quarantine(bad, load_quarantine)
 
 
@@ -104,15 +106,17 @@ def compact_songs(
     """Compact the song tree, one document per line, and quarantine bad files.
 
     With ``load_quarantine``, documents that would fail the typed load are
-    quarantined too. Each output scans the tree again.
+    quarantined too. The tree is scanned and parsed once, into a stored table.
     """
     docs = raw_files.read_song_files(spark, tree)
-    scanned = raw_files.scan_documents(docs)
-    compaction.write_records(scanned.select(F.col("document").alias("record")), out, files)
-    compaction.write_quarantine(raw_files.document_rejects(docs), quarantine)
+    parsed = intake.sort_song_files(docs).drop(*schemas.SONG_DATA.names) if load_quarantine else intake.parse_song_files(docs)
+    path = fresh_location(spark, "songs")
+    parsed.write.parquet(path)
+    stored = spark.read.parquet(path)
+    compaction.write_records(stored.where("record IS NOT NULL"), out, files)
+    compaction.write_quarantine(stored.where("reason IS NOT NULL").select("file_path", "reason"), quarantine)
     if load_quarantine:
-        bad = typed_load.load_rejects(scanned, typed_load.song_rules(), ["file_path"], record_col="document")
-        compaction.write_quarantine(bad, load_quarantine)
+        compaction.write_quarantine(stored.where("column_name IS NOT NULL").select("file_path", "column_name"), load_quarantine)
 
 
 def compact_event_files(

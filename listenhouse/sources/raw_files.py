@@ -3,9 +3,10 @@
 An event tree holds JSON-lines files named ``<year>-<month>-<day>-events.json`` at
 any depth; a song tree holds one JSON document per file, possibly pretty-printed.
 Only names ending in ``.json`` are read (``.json.tmp``, ``.txt`` and the like are
-ignored). Event files are read line by line in splits, so one large file feeds many
-tasks; lines get their 1-based numbers from the line counts of the splits before them,
-and only where the numbers are returned. Song files are read whole, one row per file.
+ignored). Spark's readers pass over files and folders whose names start with ``_`` or ``.``;
+these are looked up and read as well. Event files are read line by line in splits, so one
+large file feeds many tasks; lines get their 1-based numbers from the line counts of the
+splits before them. Song files are read whole, one row per file.
 
 Validity is strict JSON: exactly one value, no ``NaN``, single quotes, trailing
 commas, leading zeros or duplicate keys. Instead of stopping at the first bad line
@@ -17,62 +18,121 @@ several whole documents from trailing garbage.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listenhouse.functions.pyhelpers import document_reason_udf
+from listenhouse.functions.pyhelpers import document_reason_udf, file_bodies, file_lines
 from listenhouse.schemas import FILE_DATE_COLUMNS
-from listenhouse.workspace import qualified
+from listenhouse.workspace import fresh_location, is_passed_over, passed_over, qualified
 
 EVENT_FILE_SUFFIX = "-events.json"
 
 
-def relative_path(spark: SparkSession, tree: str) -> Column:
-    """The file's path from the tree's own folder name on (``log_data/2025/12/...``)."""
+def below_tree(spark: SparkSession, tree: str, path: Column) -> Column:
+    """A file's path from the tree's own folder name on (``log_data/2025/12/...``)."""
     parent = qualified(spark, tree).rsplit("/", 1)[0] + "/"
-    # The path comes URL-encoded, but for "+", which stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 30)).otherwise(path)
 
 
-def read_whole_files(spark: SparkSession, tree: str) -> DataFrame:
+def _scanned_path() -> Column:
+    # The path comes URL-encoded, but for "+", which stands for itself.
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(spark: SparkSession, tree: str) -> Column:
+    """``below_tree`` of the file that a scan reads."""
+    return below_tree(spark, tree, _scanned_path())
+
+
+def _glob_literal(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def _read_text(spark: SparkSession, tree: str, whole: bool, names: str, files: Sequence[str] | None) -> DataFrame:
+    """``(file_path, split_start, value)`` of the files below ``tree`` that fit ``names``, or of ``files`` alone."""
+    if files is None:
+        folders, hidden = passed_over(spark, tree)
+        roots = [_glob_literal(p) for p in (qualified(spark, tree), *folders)]
+        hidden = [p for p in hidden if fnmatchcase(p.rsplit("/", 1)[-1], names)]
+    else:
+        hidden = [p for p in files if is_passed_over(p.rsplit("/", 1)[-1])]
+        roots = [_glob_literal(p) for p in files if not is_passed_over(p.rsplit("/", 1)[-1])]
+    columns = ["file_path", "split_start", "value"]
+    found = spark.createDataFrame([], "file_path string, split_start long, value string")
+    if roots:
+        reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=names)
+        text = reader.text(roots, wholetext=True) if whole else reader.text(roots, lineSep="\n")
+        found = text.select(
+            relative_path(spark, tree).alias("file_path"), F.col("_metadata.file_block_start").alias("split_start"), "value"
+        )
+    if hidden:
+        paths = spark.createDataFrame([(p,) for p in hidden], "path string").repartition(min(len(hidden), 1000))
+        rows = paths.mapInPandas(file_bodies if whole else file_lines, "path string, value string")
+        rows = rows.select(below_tree(spark, tree, F.col("path")).alias("file_path"), F.lit(0).cast("long").alias("split_start"), "value")
+        found = found.unionByName(rows) if roots else rows
+    return found.select(columns)
+
+
+def list_files(spark: SparkSession, tree: str) -> DataFrame:
+    """``(file_path, path)`` of every file below ``tree``, whatever its name or size; no content is read.
+
+    The names pass through Spark's driver, which lists the files of every scan anyway.
+    """
+    folders, hidden = passed_over(spark, tree)
+    roots = [_glob_literal(p) for p in (qualified(spark, tree), *folders)]
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
+    found = [unquote(name) for name in scan.inputFiles()] + hidden
+    listed = spark.createDataFrame([(re.sub("^file:/+", "file:/", p),) for p in found], "path string")
+    return listed.select(below_tree(spark, tree, F.col("path")).alias("file_path"), "path")
+
+
+def read_whole_files(spark: SparkSession, tree: str, names: str = "*.json", files: Sequence[str] | None = None) -> DataFrame:
     """``(file_path, body)`` per ``.json`` file below ``tree``."""
-    whole = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json").text(tree, wholetext=True)
-    return whole.select(relative_path(spark, tree).alias("file_path"), F.col("value").alias("body"))
+    return _read_text(spark, tree, True, names, files).select("file_path", F.col("value").alias("body"))
 
 
-def read_event_lines(spark: SparkSession, tree: str) -> DataFrame:
+def read_event_lines(
+    spark: SparkSession, tree: str, names: str = "*.json", files: Sequence[str] | None = None
+) -> DataFrame:
     """``(file_path, split_start, line)`` for every line of every event file below ``tree``.
 
     ``split_start`` is the byte at which the line's split of the file begins.
     """
-    lines = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json", lineSep="\n").text(tree)
-    return lines.select(
-        relative_path(spark, tree).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+    return _read_text(spark, tree, False, names, files).withColumnRenamed("value", "line")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """``(file_path, line_number, line)`` from the direct result of ``read_event_lines``.
+    """Replace ``split_start`` by ``line_number`` in the result of ``read_event_lines``.
 
-    The lines of a split have consecutive ids. One more scan finds each split's first id
-    and line count, a row per split, from which the number of its first line follows.
+    Other columns may have been derived from the lines, but no row added, moved or left out.
+    The lines of a split have consecutive ids, so its first id and the line counts of the
+    splits before it give their numbers. The rows are stored first, so that they are scanned
+    and parsed once: a second scan of the files could split them in other places, as that
+    depends on the cluster's cores.
     """
-    placed = lines.withColumn("_id", F.monotonically_increasing_id())
+    spark = lines.sparkSession
+    path = fresh_location(spark, "lines")
+    lines.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    placed = spark.read.parquet(path)
     earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = placed.groupBy("file_path", "split_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
     shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
     splits = splits.select("file_path", "split_start", shift.alias("_shift"))
-    return placed.join(splits, ["file_path", "split_start"]).select(
-        "file_path", (F.col("_id") + F.col("_shift")).cast("int").alias("line_number"), "line"
-    )
+    others = [c for c in lines.columns if c not in ("file_path", "split_start")]
+    number = (F.col("_id") + F.col("_shift")).cast("int").alias("line_number")
+    return placed.join(splits, ["file_path", "split_start"]).select("file_path", number, *others)
 
 
-def read_event_files(spark: SparkSession, tree: str) -> DataFrame:
+def read_event_files(
+    spark: SparkSession, tree: str, names: str = "*.json", files: Sequence[str] | None = None
+) -> DataFrame:
     """``(file_path, line_number, line)`` for every line of every event file below ``tree``."""
-    return number_lines(read_event_lines(spark, tree))
+    return number_lines(read_event_lines(spark, tree, names, files))
 
 
 def event_lines_of(files: DataFrame) -> DataFrame:
@@ -163,6 +223,15 @@ def file_dates(lines: DataFrame) -> DataFrame:
     return dated_lines(lines).drop("_v")
 
 
+def line_reason() -> Column:
+    """Why a classified line would stop a compaction; NULL for blank and usable lines."""
+    return F.when(F.col("_state") == "blank", F.lit(None)).otherwise(
+        F.when(~F.col("_dated"), F.lit("bad_file_name"))
+        .when(F.col("_state").isin("malformed", "trailing"), F.lit("malformed"))
+        .when(F.col("_state") == "not_an_object", F.lit("not_an_object"))
+    )
+
+
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Non-blank lines that would stop a compaction, with the first reason that applies.
 
@@ -170,13 +239,8 @@ def line_rejects(lines: DataFrame) -> DataFrame:
     of that file), ``malformed`` (not exactly one strict JSON value) or
     ``not_an_object``. Accepts raw or already classified lines.
     """
-    c = classified_lines(lines).where(F.col("_state") != "blank")
-    reason = (
-        F.when(~F.col("_dated"), F.lit("bad_file_name"))
-        .when(F.col("_state").isin("malformed", "trailing"), F.lit("malformed"))
-        .when(F.col("_state") == "not_an_object", F.lit("not_an_object"))
-    )
-    return c.select("file_path", "line_number", reason.alias("reason")).where(F.col("reason").isNotNull())
+    c = classified_lines(lines)
+    return c.select("file_path", "line_number", line_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def with_file_date(dated: DataFrame) -> DataFrame:
@@ -211,9 +275,13 @@ def document_rejects(files: DataFrame) -> DataFrame:
     tells several documents from trailing garbage sees those rows alone.
     """
     c = classified_documents(files).where(~F.col("_state").isin("blank", "object"))
-    reason = (
+    return c.select("file_path", document_reason_of("body").alias("reason"))
+
+
+def document_reason_of(body: str) -> Column:
+    """Why a classified song file would stop a compaction; for rejected files only."""
+    return (
         F.when(F.col("_state") == "malformed", F.lit("malformed"))
         .when(F.col("_state") == "not_an_object", F.lit("not_an_object"))
-        .otherwise(document_reason_udf("body"))
+        .otherwise(document_reason_udf(body))
     )
-    return c.select("file_path", reason.alias("reason"))

@@ -14,8 +14,9 @@ import brute
 import pytest
 from conftest import bag, write_file
 
+from listenhouse import schemas
 from listenhouse.plans import raw
-from listenhouse.sources import compaction, raw_files, typed_load
+from listenhouse.sources import compaction, intake, raw_files, typed_load
 
 
 def canon(v):
@@ -285,3 +286,103 @@ def test_whole_numbers_beyond_64_bits_load_as_text(spark):
     assert [r.title for r in typed_load.load_records(records, typed_load.song_rules()).collect()] == ["1" + "0" * 19]
     bad = typed_load.load_rejects(records, typed_load.song_rules(), ["record"]).collect()
     assert [r.column_name for r in bad] == ["year"]
+
+
+def test_files_and_folders_with_hidden_names_are_read(spark, tmp_path):
+    names = ["_a/x-1-1-events.json", "_a/.b/2025-12-02-events.json", "c/_2025-12-03-events.json", ".2025-12-04-events.json"]
+    names += ["e/2025-12-05-events.json", "_a/_f.txt"]
+    for i, name in enumerate(names):
+        write_file(str(tmp_path), f"log_data/{name}", f'{{"n": {i}}}\n\n{{"n": {i}, "é": 1}}')
+    got = raw.scan_event_lines(spark, str(tmp_path / "log_data")).collect()
+    assert {(r.file_path, r.line_number) for r in got} == {(f"log_data/{n}", k) for n in names[:5] for k in (1, 3)}
+    write_file(str(tmp_path), "song_data/_A/.x.json", '{"title":\n "t"}')
+    write_file(str(tmp_path), "song_data/_y.json", "{")
+    tree = str(tmp_path / "song_data")
+    assert [r.file_path for r in raw.scan_song_documents(spark, tree).collect()] == ["song_data/_A/.x.json"]
+    assert [r.file_path for r in raw.song_document_rejects(spark, tree, str(tmp_path / "q")).collect()] == ["song_data/_y.json"]
+
+
+def test_line_numbers_hold_when_later_scans_split_files_elsewhere(spark, tmp_path):
+    lines = [f'{{"n": {i}}}' for i in range(1, 1001)]
+    write_file(str(tmp_path), "log_data/2025-12-01-events.json", "\n".join(lines))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "900")
+    try:
+        scanned = raw.scan_event_lines(spark, str(tmp_path / "log_data"))
+        spark.conf.set(key, "1700")
+        got = scanned.collect()
+    finally:
+        spark.conf.set(key, before)
+    assert {r.line_number: parsed(r.record)["n"] for r in got} == {i: i for i in range(1, 1001)}
+
+
+def accounts(raw_tables):
+    """``{(tree, file): (items, ignored, blank, bad_json, bad_values, loaded)}`` by the plain rules."""
+    lines, files = raw_tables
+    found = {}
+
+    def add(tree, path, kind):
+        counts = found.setdefault((tree, path), [0] * 6)
+        counts[0] += 1
+        counts[kind] += 1
+
+    for path, _, line in lines:
+        state = brute.state(line)
+        if not brute.is_json_file(path):
+            add("events", path, 1)
+        elif state == "blank":
+            add("events", path, 2)
+        elif state != "object" or len(brute.date_parts(path)) != 3:
+            add("events", path, 3)
+        else:
+            add("events", path, 5 if brute.load(brute.strict_loads(line), EVENT_RULES)[1] is None else 4)
+    rejected = dict(brute.document_rejects(files))
+    documents = dict(brute.scan_documents(files))
+    for path, body in files:
+        if not brute.is_json_file(path):
+            add("songs", path, 1)
+        elif path in rejected:
+            add("songs", path, 3)
+        elif path in documents:
+            add("songs", path, 5 if brute.load(documents[path], brute.song_rules())[1] is None else 4)
+        else:
+            add("songs", path, 2)
+    return {key: tuple(counts) for key, counts in found.items()}
+
+
+EVENT_RULES = brute.event_rules(schemas.DEFAULT_EVENT_PATHS)
+
+
+def test_account_for_files(spark, trees, raw_tables):
+    got = intake.account_for_files(spark, *trees, schemas.DEFAULT_EVENT_PATHS).collect()
+    assert {(r.tree, r.file_path): tuple(r)[2:] for r in got} == accounts(raw_tables)
+    assert all(sum(tuple(r)[3:]) == r["items"] for r in got)
+
+
+def test_accounts_cover_odd_files(spark, tmp_path):
+    files = {
+        "log_data/2025-12-01-events.json": '{"userId": 1}\n \n{"ts": "x"}\n{',
+        "log_data/_2025-12-01-events.json": '{"userId": 1}\n',
+        "log_data/.hidden/notes.txt": "one\ntwo\n",
+        "log_data/2025-12-02-events.json": "",
+        "log_data/2025-12-03-events.JSON": "{}",
+        "song_data/a.json": "",
+        "song_data/_a.json": '{"title": "t"}',
+        "song_data/b.json.tmp": "",
+    }
+    for name, text in files.items():
+        write_file(str(tmp_path), name, text)
+    got = intake.account_for_files(
+        spark, str(tmp_path / "log_data"), str(tmp_path / "song_data"), schemas.DEFAULT_EVENT_PATHS
+    ).collect()
+    assert {r.file_path: tuple(r)[2:] for r in got} == {
+        "log_data/2025-12-01-events.json": (4, 0, 1, 1, 1, 1),
+        "log_data/_2025-12-01-events.json": (1, 0, 0, 0, 0, 1),
+        "log_data/.hidden/notes.txt": (2, 2, 0, 0, 0, 0),
+        "log_data/2025-12-02-events.json": (0, 0, 0, 0, 0, 0),
+        "log_data/2025-12-03-events.JSON": (1, 1, 0, 0, 0, 0),
+        "song_data/a.json": (1, 0, 1, 0, 0, 0),
+        "song_data/_a.json": (1, 0, 0, 0, 0, 1),
+        "song_data/b.json.tmp": (1, 1, 0, 0, 0, 0),
+    }
