@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenhouse import schemas
-from listenhouse.operators import approx, quality, ranking, star
+from listenhouse.operators import approx, listening, quality, ranking, star
 from listenhouse.sources.warehouse import Warehouse
 from listenhouse.workspace import checkpoint_root, fresh_location
 
@@ -110,6 +110,26 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.unmatched_plays(read_events(spark, data_dir), read_songs(spark, data_dir))
 
 
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.user_level_history(read_events(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.user_sessions(read_events(spark, data_dir))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.weekly_retention(read_events(spark, data_dir))
+
+
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.songs_played_together(read_events(spark, data_dir))
+
+
+def artist_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.artist_rollup(read_events(spark, data_dir), read_songs(spark, data_dir))
+
+
 # -- jobs that write warehouse tables -------------------------------------------
 
 
