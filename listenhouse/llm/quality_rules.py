@@ -11,10 +11,13 @@ All work is done by built-in functions on arrays of word hashes, within each row
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
+ROW_BITS = 12
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -41,28 +44,45 @@ def _buckets() -> Column:
     return F.transform(F.concat("_one", "_two"), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
 
 
+def _bit(doc_id: str) -> dict[str, Column]:
+    """Where a bitmap in ``1 << ROW_BITS`` rows marks an id."""
+    h = F.xxhash64(doc_id)
+    return {"_row": F.shiftrightunsigned(h, 64 - ROW_BITS), "_at": F.pmod(h, F.lit(1 << 15))}
+
+
+def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The texts of the documents whose ``doc_id`` is in ``trusted``.
+
+    A bitmap of fixed size lets almost only these through, so other texts stay where they are.
+    """
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    bitmap = ids.withColumns(_bit("doc_id")).groupBy("_row").agg(F.bitmap_construct_agg("_at").alias("_bits"))
+    found = docs.select("doc_id", "text").withColumns(_bit("doc_id")).join(F.broadcast(bitmap), "_row")  # 16 MB at most
+    byte = F.conv(F.hex(F.substr("_bits", F.expr("cast(_at div 8 + 1 as int)"), F.lit(1))), 16, 10).cast("int")
+    likely = found.where(F.getbit(byte, F.pmod("_at", F.lit(8)).cast("int")) == 1)
+    # The same plan at every size: moving these texts is bounded by their share of the corpus.
+    return likely.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").select("text")
+
+
+def _bucket_counts(texts: DataFrame) -> dict[int, int]:
+    counts = _with_hashes(texts.select("text")).select(F.explode(_buckets()).alias("bucket")).groupBy("bucket").count()
+    return dict(counts.collect())  # at most BUCKETS rows
+
+
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, the log ratio of its share in the trusted documents and in all.
 
     ``trusted`` holds the ``doc_id`` of trusted documents. With none, all weights are 0.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(1))
-    counts = (
-        _with_hashes(docs.select("doc_id", "text").join(ids, "doc_id", "left"))
-        .select("_trusted", F.explode(_buckets()).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("all"), F.count("_trusted").alias("good"))
-        .collect()  # at most BUCKETS rows
-    )
-    good, total = sum(r["good"] for r in counts), sum(r["all"] for r in counts)
+    good = _bucket_counts(trusted_texts(docs, trusted))
     weights = [0.0] * BUCKETS
     if good:
-        from math import log
-
-        for r in counts:
+        every = _bucket_counts(docs)
+        good_total, total = sum(good.values()), sum(every.values())
+        for bucket, count in every.items():
             # The corpus' own share, worth one trusted n-gram in a bucket, smooths small counts.
-            share = r["all"] / total
-            weights[r["bucket"]] = log((r["good"] + BUCKETS * share) / (good + BUCKETS) / share)
+            share = count / total
+            weights[bucket] = log((good.get(bucket, 0) + BUCKETS * share) / (good_total + BUCKETS) / share)
     return weights
 
 

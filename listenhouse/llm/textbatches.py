@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 """Texts are handled in runs of about this many bytes; a longer text is a run of its own."""
 
 _BYTES = np.arange(256)
