@@ -1,19 +1,21 @@
 """Link documents whose sets of word n-grams have a high Jaccard similarity, exactly.
 
 Equal sets count as one. Every set is ordered with its rare n-grams first; two similar sets
-then share an n-gram among the first few, so only those few are joined. Length, position
-and suffix filters drop most pairs before their whole sets are compared.
+then share two n-grams among the first few, so only those few are joined, and pairs that meet
+at one of them alone are dropped. Length, position and suffix filters drop most others before
+their whole sets are compared.
 
 Large groups of near copies don't turn into all their pairs. First every set is compared
-with a few others per leading n-gram only. What links is one component from then on, and
-the join goes on only between sets of different components, so no link between components
-is lost, whatever the order of the n-grams.
+with a few others only, the same ones wherever they have a leading n-gram. What links is one
+component from then on, and the join goes on only between sets of different components, so no
+link between components is lost, whatever the order of the n-grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -128,7 +130,7 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             set_ids = mix(sums[first[1:]] - sums[first[:-1]])
             sketch = _sketches(grams, first)
             edges = np.arange(run.num_rows + 1, dtype=np.int32) * (SKETCH_BITS // 64)
-            leading = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
+            leading = np.minimum(n, n - (percent * n + 99) // 100 + 2)
             chosen = np.arange(len(grams)) - first[text] < leading[text]
             starts = np.concatenate([[0], np.cumsum(leading)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -153,6 +155,15 @@ def _may_differ(x: Column, y: Column, percent: int) -> Column:
     return total - 2 * F.ceil(percent * total / (100 + percent) - 1e-9)
 
 
+_FOLDS = [f"fold{i}" for i in range(8)]
+"""A shorter sketch in eight numbers, which travels with each leading n-gram of undecided sets."""
+
+
+def _fold(i: int) -> Column:
+    parts = [F.get("sketch", F.lit(at)) for at in range(i, SKETCH_BITS // 64, len(_FOLDS))]
+    return reduce(lambda one, other: one.bitwiseXOR(other), parts)
+
+
 def _flips(x: Column, y: Column) -> Column:
     """Bits in which two parity sketches differ: at most the n-grams that only one set has."""
     return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
@@ -167,6 +178,17 @@ def _may_link(percent: int) -> Column:
     return length & (2 * reach >= total - differ) & (F.bit_count(x["folded"].bitwiseXOR(y["folded"])) <= differ)
 
 
+def _meet_often(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of set ids that meet at two leading n-grams, one row each.
+
+    Linked sets have two in common there, unless they are so small that one is all they need.
+    """
+    x, y = F.col("x"), F.col("y")
+    need = F.least(F.lit(2), F.ceil(percent * F.greatest(x["n"], y["n"]) / 100 - 1e-9))
+    ids = pairs.select(F.greatest(x["set_id"], y["set_id"]).alias("a"), F.least(x["set_id"], y["set_id"]).alias("b"), need.alias("need"))
+    return ids.groupBy("a", "b").agg(F.count("*").alias("met"), F.first("need").alias("need")).where("met >= need").select("a", "b")
+
+
 def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose whole sketches allow a link."""
     side = sets.select("set_id", F.struct("n", "sketch").alias("side"))
@@ -248,18 +270,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = filled.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "leading")))
     folded = F.aggregate("sketch", F.lit(0).cast("long"), lambda all_, one: all_.bitwiseXOR(one))
     places = sets.select("set_id", "n", folded.alias("folded"), F.posexplode("leading").alias("at", "gram"))
+    places = places.repartition("gram")  # once, for the counts and the join
     shared = places.groupBy("gram").count().where("count > 1").select("gram")
     places = places.join(shared, "gram").checkpoint()
 
     here = F.struct("set_id", "n", "folded", "at")
     draws = places.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS)))).groupBy("gram", "draw")
-    draws = draws.agg(F.min_by(here, F.xxhash64("gram", "draw", "set_id")).alias("y")).select("gram", "y").distinct()
+    draws = draws.agg(F.min_by(here, F.xxhash64("draw", "set_id")).alias("y")).select("gram", "y").distinct()
     met = places.select("gram", here.alias("x")).join(draws, "gram").where((F.col("x.set_id") != F.col("y.set_id")) & _may_link(percent))
-    met = _close(met.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), sets, percent)
-    # Two partners for each set tie most of a group together; what they leave apart is joined below.
-    partners = met.groupBy("a").agg(F.array(F.min_by("b", F.xxhash64("b")), F.max_by("b", F.xxhash64("b"))).alias("b"))
-    partners = partners.select("a", F.explode("b").alias("b"))
-    trials = partners.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    trials = _close(_meet_often(met, percent), sets, percent).checkpoint()
     links = _verified(trials, docs, keys, size, percent)
     stars = connected_components(links)
 
@@ -267,14 +286,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # The component of a set picked as if at random is mostly the largest one with that n-gram.
     picked = F.min_by("root", F.xxhash64("gram", "set_id")).alias("main")
     split = labelled.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s"), picked).where("r != s").select("gram", "main")
-    side = F.struct("set_id", "n", "folded", "at", "root")
-    open_places = labelled.join(split, "gram").select("gram", "main", side.alias("x")).checkpoint()
+    side = F.struct("set_id", "n", "folded", "at", "root", *_FOLDS)
+    folds = sets.select("set_id", *(_fold(i).alias(name) for i, name in enumerate(_FOLDS)))
+    open_places = labelled.join(split, "gram").join(folds, "set_id").select("gram", "main", side.alias("x")).checkpoint()
     others = open_places.where("x.root != main").select("gram", "x")
     every = open_places.select("gram", "main", F.col("x").alias("y"))
     ordered = (F.col("y.root") == F.col("main")) | (F.col("x.set_id") < F.col("y.set_id"))
-    pairs = others.join(every, "gram").where((F.col("x.root") != F.col("y.root")) & ordered & _may_link(percent))
-    rest = pairs.select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct()
-    rest = _close(rest.join(trials, ["a", "b"], "left_anti"), sets, percent).checkpoint()
+    x, y = F.col("x"), F.col("y")
+    flips = sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in _FOLDS), F.lit(0))
+    alike = _may_link(percent) & (flips <= _may_differ(x, y, percent))
+    pairs = others.join(every, "gram").where((x["root"] != y["root"]) & ordered & alike)
+    rest = _close(_meet_often(pairs, percent).join(trials, ["a", "b"], "left_anti"), sets, percent).checkpoint()
     more = _verified(rest, docs, keys, size, percent)
     stars = connected_components(links.union(more)).toDF("set_id", "root")
 
