@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -270,9 +270,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = filled.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "leading")))
     folded = F.aggregate("sketch", F.lit(0).cast("long"), lambda all_, one: all_.bitwiseXOR(one))
     places = sets.select("set_id", "n", folded.alias("folded"), F.posexplode("leading").alias("at", "gram"))
-    places = places.repartition("gram")  # once, for the counts and the join
-    shared = places.groupBy("gram").count().where("count > 1").select("gram")
-    places = places.join(shared, "gram").checkpoint()
+    # Counted in place, so that the leading n-grams are shuffled once.
+    shared = places.withColumn("sets", F.count("*").over(Window.partitionBy("gram"))).where("sets > 1")
+    places = shared.drop("sets").checkpoint()
 
     here = F.struct("set_id", "n", "folded", "at")
     draws = places.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS)))).groupBy("gram", "draw")
