@@ -66,7 +66,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = rows.groupBy("file").agg(F.max(F.col("start_in_file") + F.size("ids")).alias("tokens"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     bases = totals.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "file").select("doc_id", (F.col("base") + F.col("start_in_file")).alias("start"), "ids")
+    # One row for each file, so the ids stay where they are.
+    return rows.join(F.broadcast(bases), "file").select("doc_id", (F.col("base") + F.col("start_in_file")).alias("start"), "ids")
 
 
 def token_checksums(rows: DataFrame) -> DataFrame:
