@@ -112,6 +112,7 @@ SELECT leaves, proof, hash AS root, subroot FROM climb WHERE up_tree IS NULL LIM
 """
 """From the leaves of each lowest parent up to the root, gathering the hashes beside the path."""
 
+
 def prove_documents(docs: DataFrame, present_text: Column | None = None) -> DataFrame:
     """Each row's hashes in the tree over ``docs``, and whether its present text still fits them.
 
