@@ -19,9 +19,20 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return quality_model.keep_good(docs, table(spark, data_dir, "labels"))
 
 
+def _own_names(docs: DataFrame) -> dict[str, str]:
+    """Names for the documents' other columns that no operator uses for its own."""
+    return {c: f"document {c}" for c in docs.columns if c not in ("doc_id", "text")}
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    names = _own_names(docs)
+    return rows.select(*(F.col(f"`{names.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the plain rules and read like trusted ones."""
-    return quality_rules.judge(docs, table(spark, data_dir, "labels")).where("kept").select(*docs.columns)
+    judged = quality_rules.judge(docs.withColumnsRenamed(_own_names(docs)), table(spark, data_dir, "labels"))
+    return _restored(judged.where("kept"), docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,9 +42,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark items."""
-    marked = decontamination.find_passages(docs, table(spark, data_dir, "benchmark"))
-    clean = decontamination.remove_passages(marked).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    marked = decontamination.find_passages(docs.withColumnsRenamed(_own_names(docs)), table(spark, data_dir, "benchmark"))
+    clean = _restored(decontamination.remove_passages(marked), docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
