@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenhouse.functions.pyhelpers import near_key
 from listenhouse.functions.timeparts import (
     calendar_parts,
     epoch_seconds,
@@ -183,6 +184,39 @@ def match_events(
     return e.join(s, keys).select(*MATCH_COLUMNS)
 
 
+def loose_key(text: str) -> Column:
+    """The text in lower case, without trailing spaces, in Unicode's composed form (NFC).
+
+    Only texts with other than ASCII characters go through Python.
+    """
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.rtrim(F.lower(text))).otherwise(near_key(F.when(~plain, F.col(text))))
+
+
+def match_events_loose(
+    events: DataFrame, songs: DataFrame, split_hot: bool | None = None, split_events: int = HOT_SPLIT_EVENTS
+) -> DataFrame:
+    """``match_events`` that ignores case, trailing spaces and Unicode form.
+
+    ``recovered`` is true for the pairs that the exact comparison loses. Accents, leading and
+    inner spaces matter, NULL never matches, and repeated rows multiply. Hot texts are split
+    as in ``match_events``, after all their spellings are counted as one.
+    """
+    e = events.select("ts", "userid", "level", "sessionid", "location", "useragent", "song", "artist")
+    s = songs.select("title", "artist_name", "song_id", "artist_id")
+    e = e.withColumns({"song_key": loose_key("song"), "artist_key": loose_key("artist")})
+    if split_hot is None:
+        split_hot = not broadcastable(s)
+    hot = hot_texts(e.select(F.col("song_key").alias("song"), F.col("artist_key").alias("artist"))) if split_hot else {}
+    s = s.withColumns({"song_key": loose_key("title"), "artist_key": loose_key("artist_name")})
+    keys = ["song_key", "artist_key"]
+    if hot:
+        e, s = salt_hot_texts(e, s, hot, split_events)
+        keys.append("_salt")
+    same = (F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name"))
+    return e.join(s, keys).select(*MATCH_COLUMNS, (~same).alias("recovered"))
+
+
 def fact_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     """One fact row per matching (event, catalog row) pair, with its text play key."""
     m = match_events(events, songs)

@@ -50,6 +50,10 @@ def match_events_rtrim(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.match_events(read_events(spark, data_dir), read_songs(spark, data_dir), ignore_trailing_spaces=True)
 
 
+def match_events_loose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.match_events_loose(read_events(spark, data_dir), read_songs(spark, data_dir))
+
+
 def _star_inputs(spark: SparkSession, data_dir: str):
     events, songs = read_events(spark, data_dir), read_songs(spark, data_dir)
     return star.fact_songplays(events, songs), star.dim_songs(songs), star.dim_artists(songs)
@@ -130,6 +134,18 @@ def artist_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.artist_rollup(read_events(spark, data_dir), read_songs(spark, data_dir))
 
 
+def artist_royalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.artist_royalties(read_events(spark, data_dir), read_songs(spark, data_dir))
+
+
+def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.recommend_songs(read_events(spark, data_dir))
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.shared_accounts(read_events(spark, data_dir))
+
+
 # -- jobs that write warehouse tables -------------------------------------------
 
 

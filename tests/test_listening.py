@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import unicodedata
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
 from conftest import bag
 
 from listenhouse import schemas
-from listenhouse.operators import listening
+from listenhouse.operators import listening, star
 
 FIELDS = [f.name for f in schemas.LOG_DATA.fields]
 START = 1_764_460_800_000
@@ -154,3 +156,113 @@ def test_no_events(spark):
     none = frame(spark, [])
     for operator in (listening.user_level_history, listening.user_sessions, listening.weekly_retention, listening.songs_played_together):
         assert operator(none).count() == 0
+
+
+def loose(text):
+    return unicodedata.normalize("NFC", text.lower().rstrip(" "))
+
+
+SPELLINGS = ["Café", "café  ", "café", "cafe", " café", "CAFÉ", "b", "B ", "", None]
+
+
+def made_up_catalog(seed, n=30, titles=("a", "A", "b", None), names=("x", "y", None)):
+    r = random.Random(seed)
+    fields = [f.name for f in schemas.SONG_DATA.fields]
+    rows = [
+        {"song_id": r.choice([None, "S1", "S2"]), "artist_id": r.choice([None, "A1", "A2", "A3"]), "title": r.choice(titles), "artist_name": r.choice(names)}
+        for _ in range(n)
+    ]
+    rows += rows[:5]
+    return rows, lambda spark: spark.createDataFrame([tuple(s.get(f) for f in fields) for s in rows], schemas.SONG_DATA)
+
+
+@pytest.mark.parametrize("split_hot", [False, True])
+def test_loose_matches(spark, events, split_hot):
+    r = random.Random(4)
+    events = [dict(e, song=r.choice(SPELLINGS), artist=r.choice(SPELLINGS)) for e in events]
+    catalog, songs = made_up_catalog(3, titles=SPELLINGS, names=SPELLINGS)
+    want = []
+    for e in events:
+        for s in catalog:
+            if None in (e["song"], e["artist"], s["title"], s["artist_name"]):
+                continue
+            if (loose(e["song"]), loose(e["artist"])) == (loose(s["title"]), loose(s["artist_name"])):
+                exact = (e["song"], e["artist"]) == (s["title"], s["artist_name"])
+                pair = {**e, **{c: s[c] for c in ("song_id", "artist_id")}}
+                want.append((*(pair.get(c) for c in star.MATCH_COLUMNS), not exact))
+    got = star.match_events_loose(frame(spark, events), songs(spark), split_hot=split_hot, split_events=20)
+    assert bag(got.collect()) == bag(want)
+    exact = star.match_events(frame(spark, events), songs(spark))
+    assert bag(got.where("NOT recovered").drop("recovered").collect()) == bag(exact.collect())
+
+
+def test_recommended_songs(spark, events):
+    heard = defaultdict(set)
+    for r in plays_of(events):
+        if None not in (r["song"], r["artist"]):
+            heard[r["userid"]].add((r["song"], r["artist"]))
+    # Two more users with few songs, so that much is left to recommend.
+    few = [{"userid": u, "sessionid": 1, "page": "NextSong", "status": 200, "song": s, "artist": "x"} for u, s in (("few", "a"), ("less", "é"))]
+    heard |= {"few": {("a", "x")}, "less": {("é", "x")}}
+    together = listening.songs_played_together(frame(spark, events + few)).collect()
+    want = []
+    for user, songs in heard.items():
+        scores = Counter()
+        for row in together:
+            if (row.song, row.artist) in songs:
+                scores[row.other_song, row.other_artist] += row.sessions
+        known = {(loose(s), loose(a)) for s, a in songs}
+        fresh = [(song, n) for song, n in scores.items() if tuple(map(loose, song)) not in known]
+        best = sorted(fresh, key=lambda item: (-item[1], item[0]))[:3]
+        want += [(user, rank, *song, n) for rank, (song, n) in enumerate(best, 1)]
+    assert {"few", "less"} <= {row[0] for row in want}
+    assert bag(listening.recommend_songs(frame(spark, events + few), k=3).collect()) == bag(want)
+
+
+def test_royalties_share_out_every_user(spark, events):
+    catalog, songs = made_up_catalog(8)
+    distinct = {tuple(r.get(f) for f in FIELDS): r for r in plays_of(events) if r["ts"] is not None}.values()
+    months = {id(r): (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(r["ts"] / 1000))).date().replace(day=1) for r in distinct}
+    totals = Counter((months[id(r)], r["userid"]) for r in distinct)
+    plays, share = Counter(), Counter()
+    for r in distinct:
+        month = months[id(r)]
+        text = r["song"], r["artist"]
+        ids = {s["artist_id"] for s in catalog if None not in text and (s["title"], s["artist_name"]) == text} - {None}
+        for artist in ids or {None}:
+            plays[month, artist] += 1
+            share[month, artist] += 1 / totals[month, r["userid"]] / max(len(ids), 1)
+    got = listening.artist_royalties(frame(spark, events), songs(spark)).collect()
+    assert {(r.month, r.artist_id): r.plays for r in got} == plays and len(got) == len(plays)
+    assert {(r.month, r.artist_id): r.share for r in got} == pytest.approx(share)
+    users = Counter(month for month, _ in totals)
+    sums = Counter()
+    for r in got:
+        sums[r.month] += r.share
+    assert sums == pytest.approx(users)
+
+
+def test_shared_accounts(spark):
+    r = random.Random(11)
+    rows = []
+    for _ in range(250):
+        start = START + r.randrange(4 * HOUR // 1000) * 1000
+        user, session = r.choice(["1", "2", "3", "4", "", None]), r.choice([1, 2, 3, None])
+        play = {"userid": user, "sessionid": session, "ts": start, "length": Decimal(r.choice([0, 1, 300, 900, 5000]))}
+        rows.append({**play, "page": r.choice(["NextSong", "NextSong", "Home"]), "status": 200})
+    near = {"userid": "next", "page": "NextSong", "status": 200, "length": Decimal(60)}
+    rows += [{**near, "sessionid": i, "ts": START + 60_000 * i} for i in range(3)]  # one ends as another starts
+    endless = {"userid": "endless", "page": "NextSong", "status": 200, "length": Decimal(10**18 - 1)}
+    rows += [{**endless, "sessionid": i, "ts": START} for i in range(2)]
+    playing = defaultdict(lambda: defaultdict(set))
+    for row in plays_of(rows):
+        if row["userid"] not in ("", "endless") and row["sessionid"] is not None:
+            for second in range(int(row["length"])):
+                playing[row["userid"]][row["ts"] + second * 1000].add(row["sessionid"])
+    want = [("endless", 2, (1 << 63) - 1 - START, START)]
+    for user, moments in playing.items():
+        shared = {t: len(s) for t, s in moments.items() if len(s) > 1}
+        if shared:
+            want.append((user, max(shared.values()), 1000 * len(shared), min(shared)))
+    assert len(want) > 3
+    assert bag(listening.shared_accounts(frame(spark, rows + rows[:40])).collect()) == bag(want)

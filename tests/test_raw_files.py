@@ -16,7 +16,7 @@ from conftest import bag, write_file
 
 from listenhouse import schemas
 from listenhouse.plans import raw
-from listenhouse.sources import compaction, intake, raw_files, typed_load
+from listenhouse.sources import compaction, drift, intake, raw_files, typed_load
 
 
 def canon(v):
@@ -386,3 +386,23 @@ def test_accounts_cover_odd_files(spark, tmp_path):
         "song_data/_a.json": (1, 0, 0, 0, 0, 1),
         "song_data/b.json.tmp": (1, 1, 0, 0, 0, 0),
     }
+
+
+def test_schema_drift(spark, trees, raw_tables):
+    kinds = {"B": "boolean", "N": "number", "Z": "null", "S": "string", "O": "object", "L": "array"}
+    dated = [("-".join(brute.date_parts(f)), v) for f, _, v in brute.scan_lines(raw_tables[0]) if len(brute.date_parts(f)) == 3]
+    songs = [(None, v) for _, v in brute.scan_documents(raw_tables[1])]
+    event_keys = [path[len("$['") : -len("']")] for path in schemas.DEFAULT_EVENT_PATHS]
+    want = []
+    for tree, objects, loaded in (("events", dated, event_keys), ("songs", songs, [f.name for f in schemas.SONG_DATA.fields])):
+        dates = {}
+        for date, value in objects:
+            for key in value:
+                dates.setdefault((key, kinds[canon(value[key])[0]]), []).append(date)
+            for key in set(loaded) - set(value):
+                dates.setdefault((key, "missing"), []).append(date)
+        for (key, kind), found in dates.items():
+            ends = (None, None) if tree == "songs" else (min(found), max(found))
+            want.append((tree, key, kind, len(found), key in loaded, *ends))
+    assert {"missing", "null", "object"} <= {row[2] for row in want}
+    assert bag(drift.raw_schema_drift(spark, *trees, schemas.DEFAULT_EVENT_PATHS).collect()) == bag(want)
