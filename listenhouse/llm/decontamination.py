@@ -21,43 +21,61 @@ from listenhouse.llm.textbatches import ALPHANUMERIC, flat, runs, spans, split_w
 
 BLOCK_BYTES = 16 << 20
 """Bytes of item texts whose windows a task holds at once."""
+BATCH_ITEMS = 1 << 18
+"""Item ids that the texts of one output batch list, but for a single text with more."""
 ADDED = ("n_words", "n_hit", "hit_items", "hit_spans")
 
 
 class ItemWindows:
-    """The windows of some items, by size: full windows, and shorter items as a whole."""
+    """The distinct windows of some items, by size: full windows, and shorter items as a whole."""
 
     def __init__(self, names: list[str], texts: pa.Array, size: int) -> None:
         words = split_words(texts, ALPHANUMERIC)
-        self.names = np.array(names, dtype=object)
         self.words = words.hashes()
+        self.names, named = np.unique(np.array(names, dtype=object), return_inverse=True)
         lengths = np.diff(words.first)
         item = np.repeat(np.arange(len(names)), lengths)
         self.sets = []
+        owners, ends, total, distinct = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], 0, 0
         for width in sorted({size, *(int(n) for n in lengths if 0 < n < size)}):
             at = np.arange(max(len(self.words) - width + 1, 0))
             whole = item[at] == item[at + width - 1]
             at = at[whole & ((lengths[item[at]] == width) if width < size else True)]
             keys = windows(self.words, width)[at]
             order = np.argsort(keys, kind="stable")
+            keys, at = keys[order], at[order]
+            fresh = np.ones(len(at), bool)
+            fresh[1:] = keys[1:] != keys[:-1]
+            for k in range(width):
+                fresh[1:] |= self.words[at[1:] + k] != self.words[at[:-1] + k]
+            first = np.flatnonzero(fresh)
             seen = np.zeros(1 << 22, bool)
             seen[(keys & np.uint64(len(seen) - 1)).astype(np.int64)] = True
-            self.sets.append((width, keys[order], at[order], item[at[order]], seen))
+            self.sets.append((width, keys[first], at[first], distinct, seen))
+            owners.append(named[item[at]])
+            ends.append(np.append(first[1:], len(at))[: len(first)] + total)
+            total, distinct = total + len(at), distinct + len(first)
+        self.owners, self.ends = np.concatenate(owners), np.concatenate(ends)
 
     def find(self, words: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per size: where windows of ``words`` equal an item's, and that item. ``text`` numbers each word's text."""
-        for width, keys, places, items, seen in self.sets:
+        """Per size: where windows of ``words`` equal an item's, and that window's number. ``text`` numbers each word's text."""
+        for width, keys, places, number, seen in self.sets:
             found = windows(words, width)
             at = np.flatnonzero(seen[(found & np.uint64(len(seen) - 1)).astype(np.int64)])
             at = at[text[at] == text[at + width - 1]]
             low = np.searchsorted(keys, found[at], side="left")
             many = np.searchsorted(keys, found[at], side="right") - low
-            pairs = spans(low, many)
+            pairs = spans(low, many)  # several only where hashes collide
             at = np.repeat(at, many)
             equal = np.ones(len(at), bool)
             for k in range(width):
                 equal &= words[at + k] == self.words[places[pairs] + k]
-            yield width, at[equal], items[pairs[equal]]
+            yield width, at[equal], pairs[equal] + number
+
+    def items(self, numbers: np.ndarray) -> np.ndarray:
+        """The distinct ids, in order, of the items that have any of these windows."""
+        starts = self.ends[numbers]
+        return self.names[np.unique(self.owners[spans(starts, self.ends[numbers + 1] - starts)])]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
@@ -88,6 +106,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     return out
 
 
+def _with_items(rows: pa.RecordBatch, items: list[list[str]], plain: list[str]) -> pa.RecordBatch:
+    return rows.append_column("hit_items", pa.array(items, pa.list_(pa.string()))).select([*plain, *ADDED])
+
+
 def _mark(docs: DataFrame, plain: list[str], shared, first: bool) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, "text"):
@@ -97,19 +119,19 @@ def _mark(docs: DataFrame, plain: list[str], shared, first: bool) -> DataFrame:
             end = begin + np.diff(words.ends)
             base = flat(run.column("text"))[1]
             edges = np.zeros(len(words) + 1, np.int64)
-            items: list[set[str]] = [set() for _ in range(run.num_rows)]
             if not first:
-                for i, (old, names) in enumerate(zip(run.column("hit_spans").to_pylist(), run.column("hit_items").to_pylist(), strict=True)):
-                    items[i].update(names)
+                for i, old in enumerate(run.column("hit_spans").to_pylist()):
                     inner = np.array(old, np.int64) + base[i]
                     np.add.at(edges, np.searchsorted(begin, inner[0::2]), 1)
                     np.add.at(edges, np.searchsorted(begin, inner[1::2]), -1)
-            for width, at, item in shared.value.find(words.hashes(), text):
+            met = [np.zeros((2, 0), np.int64)]
+            for width, at, window in shared.value.find(words.hashes(), text):
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + width, -1)
-                pairs = np.unique(np.stack([text[at], item]), axis=1)
-                for i, name in zip(pairs[0].tolist(), shared.value.names[pairs[1]], strict=True):
-                    items[i].add(name)
+                met.append(np.unique(np.stack([text[at], window]), axis=1))
+            pairs = np.concatenate(met, axis=1)
+            pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
+            own = np.searchsorted(pairs[0], np.arange(run.num_rows + 1))
             hit = np.cumsum(edges[:-1]) > 0
             before = np.concatenate([[0], np.cumsum(hit)])
             same = np.zeros(len(words), bool)
@@ -118,16 +140,27 @@ def _mark(docs: DataFrame, plain: list[str], shared, first: bool) -> DataFrame:
             closes = np.flatnonzero(hit & ~np.append(same[1:], False))
             bounds = np.stack([begin[opens] - base[text[opens]], end[closes] - base[text[closes]]], axis=1).ravel()
             lists = 2 * np.searchsorted(text[opens], np.arange(run.num_rows + 1))
-            yield pa.RecordBatch.from_arrays(
+            done = pa.RecordBatch.from_arrays(
                 [
                     *(run.column(name) for name in plain),
                     pa.array(np.diff(words.first), pa.int64()),
                     pa.array(before[words.first[1:]] - before[words.first[:-1]], pa.int64()),
-                    pa.array([sorted(x) for x in items], pa.list_(pa.string())),
                     pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(bounds, pa.int64())),
                 ],
-                names=[*plain, *ADDED],
+                names=[*plain, "n_words", "n_hit", "hit_spans"],
             )
+            # One text can list all items, so the lists of a run are made and passed on in parts.
+            start, size, items = 0, 0, []
+            for i in range(run.num_rows):
+                names = shared.value.items(pairs[1, own[i] : own[i + 1]]).tolist() if own[i] < own[i + 1] else []
+                if not first and (old := run.column("hit_items")[i].as_py()):
+                    names = sorted({*old, *names})
+                if items and size + len(names) > BATCH_ITEMS:
+                    yield _with_items(done.slice(start, i - start), items, plain)
+                    start, size, items = i, 0, []
+                items.append(names)
+                size += len(names)
+            yield _with_items(done.slice(start), items, plain)
 
     kinds = (T.LongType(), T.LongType(), T.ArrayType(T.StringType()), T.ArrayType(T.LongType()))
     added = [T.StructField(name, kind) for name, kind in zip(ADDED, kinds, strict=True)]
