@@ -8,6 +8,7 @@ Version 2.0" is not also an unversioned Apache license.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from collections.abc import Iterator
@@ -18,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenhouse.llm.textbatches import ALPHANUMERIC, hash_spans, runs, split_words
+from listenhouse.llm.textbatches import ALPHANUMERIC, flat, hash_spans, runs, split_words
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 """Labels of phrases that count wherever their words stand in a row."""
 PHRASE_CONFIDENCE = 0.5
+PLAIN = ALPHANUMERIC & (np.arange(256) < 0x80)
+"""Bytes of the words that are compared with the rules' keywords."""
 
 # Label, SPDX identifier and how texts name the license. "@" stands for an optional "the".
 LICENSES = r"""
@@ -97,7 +100,7 @@ PASSAGES = r"""
 mit | 0.9 | granted | permission is hereby granted, free of charge, to any person obtaining a copy
 isc | 0.9 | copy | permission to use, copy, modify, and(?:/or)? distribute this software for any purpose
 bsd | 0.8 | redistribution | redistribution and use in source and binary forms, with or without modification
-bsd-3-clause | 0.9 | endorse | neither the name of .{1,80}? nor the names of its contributors may be used to endorse
+bsd-3-clause | 0.9 | endorse | neither the name of [\s\S]{1,80}? nor the names of its contributors may be used to endorse
 bsd-4-clause | 0.9 | advertising | all advertising materials mentioning features or use of this software
 gpl | 0.9 | redistribute | you can redistribute it and/or modify it under @terms of @gnu general public licen[sc]e
 lgpl | 0.9 | redistribute | you can redistribute it and/or modify it under @terms of @gnu lesser general public licen[sc]e
@@ -115,6 +118,10 @@ proprietary | 0.4 | reserved | all rights reserved
 copyright | 0.3 | copyright | copyright (?:\(c\)|©)? ?\d{4}
 """
 
+FAMILIES = ("apache", "bsd", "gpl", "lgpl", "agpl", "mpl", "proprietary")
+"""What a field such as ``License: BSD`` may name without a version."""
+_FIELD = r"""(?<![\w-])licen[sc]ed?["']?\s*[:=]\s*["'(]?"""
+
 
 @dataclass(frozen=True)
 class Signature:
@@ -139,9 +146,12 @@ def signatures() -> tuple[Signature, ...]:
         found += [
             _signature(label, 1.0, "spdx", rf"spdx-license-identifier:\s*{spdx}(?![\w.+-]*\w)"),
             _signature(label, 0.95, words, rf"(?:licen[sc]ed|released|distributed|available|published) under (?:@terms of )?@{name}(?![\w-])"),
+            _signature(label, 0.9, words, _FIELD + rf"{spdx}(?![\w.+-]*\w)"),
             _signature(label, 0.7, f"{words} {_first_words(name, spdx)}", rf"(?<![\w-])@{name}(?![\w-])"),
             _signature(label, 0.8, "opensource spdx org", rf"(?:opensource|spdx)\.org/licenses/{spdx}(?![\w-])"),
         ]
+    for family in FAMILIES:
+        found.append(_signature(family, 0.6, words, _FIELD + rf"{family}(?![\w.+-]*\w)"))
     for line in PASSAGES.strip().splitlines():
         label, confidence, keywords, passage = line.split(" | ", 3)
         found.append(_signature(label, float(confidence), keywords, passage))
@@ -162,9 +172,16 @@ def detect(text: str, rules: list[Signature]) -> list[tuple[str, float, int, int
     """Label, confidence, start and end of each detection that no better one contains."""
     spans = [(s.confidence, m.start(), m.end(), s.label) for s in rules for m in s.pattern.finditer(text)]
     kept: list[tuple[str, float, int, int]] = []
+    # Kept detections that no other one contains: both their starts and their ends ascend.
+    starts: list[int] = []
+    ends: list[int] = []
     for confidence, start, end, label in sorted(spans, key=lambda d: (-d[0], d[1] - d[2], d[1], d[3])):
-        if not any(a <= start and end <= b for _, _, a, b in kept):
-            kept.append((label, confidence, start, end))
+        before = bisect.bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        kept.append((label, confidence, start, end))
+        inner = slice(bisect.bisect_left(starts, start), bisect.bisect_right(ends, end))
+        starts[inner], ends[inner] = [start], [end]
     return sorted(kept, key=lambda d: d[2])
 
 
@@ -202,6 +219,9 @@ def scan(docs: DataFrame) -> DataFrame:
                 at = at[text[at] == text[at + len(parts) - 1]]
                 for i, n in zip(text[at].tolist(), (at - words.first[text[at]]).tolist(), strict=True):
                     phrases[i].append({"label": PHRASES[phrase], "word": n})
+            if (flat(texts)[0] >= 0x80).any():  # other signs, such as curly quotes, stick to words otherwise
+                words_only = split_words(texts, PLAIN)
+                hashes, text = words_only.hashes(), np.repeat(np.arange(len(texts)), np.diff(words_only.first))
             place = np.minimum(np.searchsorted(keys[by_key], hashes), len(keys) - 1)
             known = np.flatnonzero(keys[by_key][place] == hashes)
             present: dict[int, set[str]] = {}
