@@ -40,24 +40,45 @@ def matched_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def with_suffix_counts(urls: DataFrame) -> tuple[DataFrame, int, int]:
+FOLDS = 5
+
+
+def with_suffix_counts(urls: DataFrame, folds: int = 1) -> tuple[DataFrame, int, int]:
     """Add ``suffix_n`` and ``suffix_bad``: labelled and blocked URLs with the same last two host labels.
 
-    ``urls`` needs ``host`` and ``blocked`` (0, 1 or null without a label). The numbers of all
+    ``urls`` needs ``host`` and ``blocked`` (0, 1 or null without a label). With several
+    ``folds`` it needs ``url``, too: its hash gives the fold, and those of a labelled URL's own
+    fold are left out of its counts, so that they don't tell its label. The numbers of all
     labelled and blocked URLs are returned, too. Counts are joined by suffix, but for hot
     suffixes, whose URLs are dealt out evenly.
     """
-    urls = urls.withColumn("_suffix", F.substring_index("host", ".", -2))
-    sums = F.count("*").alias("_all"), F.count("blocked").alias("_n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("_bad")
+    fold = F.pmod(F.xxhash64("url"), F.lit(folds)).cast("int") if folds > 1 else F.lit(0)
+    urls = urls.withColumns({"_suffix": F.substring_index("host", ".", -2), "_fold": fold})
+
+    def per_fold(test: str) -> Column:
+        return F.array(*(F.count_if(F.expr(test) & (F.col("_fold") == i)) for i in range(folds)))
+
+    sums = F.count("*").alias("_all"), per_fold("blocked IS NOT NULL").alias("_n"), per_fold("blocked = 1").alias("_bad")
     counts = urls.groupBy("_suffix").agg(*sums).checkpoint()
-    total, n, bad = (x or 0 for x in counts.agg(F.sum("_all"), F.sum("_n"), F.sum("_bad")).first())
+    total, n, bad = (x or 0 for x in counts.agg(F.sum("_all"), F.sum(_total("_n")), F.sum(_total("_bad"))).first())
     is_hot = F.col("_all") * HOT_SHARE > total
     hot = counts.where(is_hot).select("_suffix", F.col("_n").alias("_hot_n"), F.col("_bad").alias("_hot_bad"))
     rest = counts.where(~is_hot).select(F.col("_suffix").alias("_key"), "_n", "_bad")
     alone = F.concat(F.lit("/"), F.monotonically_increasing_id())  # no host has a slash
     keyed = urls.join(F.broadcast(hot), "_suffix", "left").withColumn("_key", F.when(F.col("_hot_n").isNull(), F.col("_suffix")).otherwise(alone))
-    found = keyed.join(rest, "_key", "left").withColumns({"suffix_n": F.coalesce("_hot_n", "_n"), "suffix_bad": F.coalesce("_hot_bad", "_bad")})
-    return found.drop("_key", "_suffix", "_hot_n", "_hot_bad", "_n", "_bad"), n, bad
+    own = F.when(F.col("blocked").isNotNull() & F.lit(folds > 1), F.col("_fold"))
+
+    def others(counted: Column) -> Column:
+        return _total(counted) - F.coalesce(F.get(counted, own), F.lit(0))
+
+    found = keyed.join(rest, "_key", "left").withColumns(
+        {"suffix_n": others(F.coalesce("_hot_n", "_n")), "suffix_bad": others(F.coalesce("_hot_bad", "_bad"))}
+    )
+    return found.drop("_key", "_suffix", "_fold", "_hot_n", "_hot_bad", "_n", "_bad"), n, bad
+
+
+def _total(counts: Column | str) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
 def _measures(usual: float) -> dict[str, Column]:
@@ -179,7 +200,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     blocked = F.col("rule").isin([text for text, verdict in verdicts.items() if verdict == "block"])
     blocked = F.when(F.col("rule").isNotNull(), blocked.cast("int"))
     added = F.struct(*(F.col(c) for c in parts.columns)).alias("_row")
-    urls, n, bad = with_suffix_counts(parts.select(added, "url", "host", "path", blocked.alias("blocked")))
+    urls, n, bad = with_suffix_counts(parts.select(added, "url", "host", "path", blocked.alias("blocked")), FOLDS)
     model = fit(urls.where("blocked is not null"), n, bad)
     scored = model.binned(urls).withColumn("_margin", model.margin())
     decided = F.coalesce(F.col("blocked") == 1, F.col("_margin") > 0)
