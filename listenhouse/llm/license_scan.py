@@ -146,12 +146,12 @@ def signatures() -> tuple[Signature, ...]:
         found += [
             _signature(label, 1.0, "spdx", rf"spdx-license-identifier:\s*{spdx}(?![\w.+-]*\w)"),
             _signature(label, 0.95, words, rf"(?:licen[sc]ed|released|distributed|available|published) under (?:@terms of )?@{name}(?![\w-])"),
-            _signature(label, 0.9, words, _FIELD + rf"{spdx}(?![\w.+-]*\w)"),
+            _signature(label, 0.9, re.match("[A-Za-z0-9]+", spdx)[0].lower(), _FIELD + rf"{spdx}(?![\w.+-]*\w)"),
             _signature(label, 0.7, f"{words} {_first_words(name, spdx)}", rf"(?<![\w-])@{name}(?![\w-])"),
             _signature(label, 0.8, "opensource spdx org", rf"(?:opensource|spdx)\.org/licenses/{spdx}(?![\w-])"),
         ]
     for family in FAMILIES:
-        found.append(_signature(family, 0.6, words, _FIELD + rf"{family}(?![\w.+-]*\w)"))
+        found.append(_signature(family, 0.6, family, _FIELD + rf"{family}(?![\w.+-]*\w)"))
     for line in PASSAGES.strip().splitlines():
         label, confidence, keywords, passage = line.split(" | ", 3)
         found.append(_signature(label, float(confidence), keywords, passage))
