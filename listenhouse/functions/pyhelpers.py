@@ -2,9 +2,10 @@
 
 Everything else runs as built-in Spark expressions. Two need Python's ``unicodedata``
 (NFC normalization) and ``json`` (telling several whole documents from trailing garbage),
-and one opens files that Spark's readers pass over. All run only on small, pre-reduced
-inputs: distinct text pairs, song files whose first JSON value is followed by more text,
-and files whose names start with ``_`` or ``.``.
+and run only on small, pre-reduced inputs: distinct text pairs, and song files whose first
+JSON value is followed by more text. The others list folders and open files: millions of
+small ones, which would each cost Spark's readers a place in the driver's memory, and event
+files whose names start with ``_`` or ``.``, which those readers pass over.
 
 The module is shipped to executors by value, so workers need no installed copy of
 the package to run them.
@@ -93,28 +94,60 @@ def document_reason_udf(bodies: pd.Series) -> pd.Series:
 LINES_PER_BATCH = 10_000
 
 
-def _open(path: str):
-    """A byte stream of the file at a Hadoop path."""
+def _system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a Hadoop path, and the path's name there."""
     if path.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem().open_input_stream("/" + path[len("file:") :].lstrip("/"))
+        return pyarrow.fs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
     scheme, rest = path.split("://", 1)
-    system, name = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{quote(rest)}")
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{quote(rest)}")
+
+
+def _open(path: str):
+    """A byte stream of the file at a Hadoop path."""
+    system, name = _system(path)
     return system.open_input_stream(name)
 
 
+def folder_content(recursive: bool):
+    """A function that gives ``(path, is_folder)`` for what is in the folders in ``path``, or ``recursive`` below them."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path in (p for batch in batches for p in batch["path"]):
+            system, name = _system(path)
+            name = name.rstrip("/")
+            found = system.get_file_info(pyarrow.fs.FileSelector(name, recursive=recursive))
+            for at in range(0, len(found), LINES_PER_BATCH):
+                some = found[at : at + LINES_PER_BATCH]
+                folders = [f.type == pyarrow.fs.FileType.Directory for f in some]
+                yield pd.DataFrame({"path": [path + f.path[len(name) :] for f in some], "is_folder": folders})
+
+    return listed
+
+
 def file_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``(path, value)`` for every line of the files in ``path``, in order."""
+    """``(path, line)`` for every line of the files in ``path``, in order."""
     for path in (p for batch in batches for p in batch["path"]):
         with _open(path) as raw, io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n") as text:
             while lines := list(itertools.islice(text, LINES_PER_BATCH)):
-                yield pd.DataFrame({"path": path, "value": [line.removesuffix("\n") for line in lines]})
+                yield pd.DataFrame({"path": path, "line": [line.removesuffix("\n") for line in lines]})
+
+
+BYTES_PER_BATCH = 1 << 22
 
 
 def file_bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``(path, value)`` with the whole content of every file in ``path``."""
+    """``(path, value)`` with the whole content, in bytes, of every file in ``path``."""
+    paths, bodies, size = [], [], 0
     for path in (p for batch in batches for p in batch["path"]):
         with _open(path) as raw:
-            yield pd.DataFrame({"path": [path], "value": [raw.read().decode("utf-8", errors="replace")]})
+            bodies.append(raw.read())
+        paths.append(path)
+        size += len(bodies[-1])
+        if size >= BYTES_PER_BATCH or len(paths) >= LINES_PER_BATCH:
+            yield pd.DataFrame({"path": paths, "value": bodies})
+            paths, bodies, size = [], [], 0
+    if paths:
+        yield pd.DataFrame({"path": paths, "value": bodies})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

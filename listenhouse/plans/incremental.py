@@ -27,9 +27,6 @@ from listenhouse.sources.warehouse import Warehouse
 from listenhouse.workspace import fresh_location, path_exists
 
 RUN = "load_run"
-FILES_PER_RUN = 100_000
-"""Files taken in one run; their names pass through the driver. A call goes on until no file is left."""
-
 TAKEN = "tree string, file_path string, path string"
 
 
@@ -73,19 +70,20 @@ class Journal:
         return self.spark.read.schema(f"{TAKEN}, {RUN} int").parquet(folder)
 
 
-def _take_files(journal: Journal, run: int, trees: dict[str, str], limit: int) -> dict[str, list[str]]:
-    """The run's files by tree: those it took before it was stopped, or the next new ones."""
-    spark, taken = journal.spark, journal.taken()
-    rows = taken.where(F.col(RUN) == run).select("tree", "file_path", "path").collect()
-    if not rows:
-        for name, root in trees.items():
-            files = raw_files.list_files(spark, root).where(F.col("file_path").endswith(".json"))
-            files = files.select(F.lit(name).alias("tree"), "file_path", "path")
-            new = files.join(taken, ["tree", "file_path"], "left_anti").orderBy("file_path")
-            rows += new.limit(limit - len(rows)).collect()
-        if rows:
-            journal.write("taken", run, spark.createDataFrame(rows, TAKEN).coalesce(1))
-    return {name: [r["path"] for r in rows if r["tree"] == name] for name in trees}
+def _take_files(journal: Journal, run: int, trees: dict[str, str], limit: int | None) -> DataFrame:
+    """The run's files: those it took before it was stopped, or the next new ones."""
+    taken = journal.taken()
+    mine = taken.where(F.col(RUN) == run)
+    if not mine.isEmpty():
+        return mine
+    listed = [raw_files.list_files(journal.spark, root, ".json").select(F.lit(name).alias("tree"), "*") for name, root in trees.items()]
+    new = listed[0].unionByName(listed[1]).join(taken, ["tree", "file_path"], "left_anti").select("tree", "file_path", "path")
+    if limit:
+        new = new.orderBy("tree", "file_path").limit(limit)
+    if new.isEmpty():
+        return new
+    journal.write("taken", run, new)
+    return journal.taken().where(F.col(RUN) == run)
 
 
 def replace_run(wh: Warehouse, table: str, run: int, rows: DataFrame) -> None:
@@ -95,11 +93,14 @@ def replace_run(wh: Warehouse, table: str, run: int, rows: DataFrame) -> None:
     wh.spark.sql(f"INSERT OVERWRITE TABLE {wh.name(table)} PARTITION ({RUN} = {int(run)}) SELECT * FROM {{rows}}", rows=rows)
 
 
-def _add_run(wh: Warehouse, journal: Journal, run: int, files: dict[str, list[str]], trees: dict[str, str], paths: Sequence[str]) -> None:
+def _add_run(wh: Warehouse, journal: Journal, run: int, files: DataFrame, trees: dict[str, str], paths: Sequence[str]) -> None:
     spark, stage = wh.spark, fresh_location(wh.spark, "intake")
-    lines = raw_files.read_event_lines(spark, trees["events"], files=files["events"])
+    # Spark's driver lists the event files of every scan anyway.
+    paths_of_events = [r["path"] for r in files.where("tree = 'events'").select("path").collect()]
+    lines = raw_files.read_event_lines(spark, trees["events"], files=paths_of_events)
     events = raw_files.number_lines(intake.sort_event_lines(lines, paths).drop("record", *schemas.FILE_DATE_COLUMNS))
-    intake.sort_song_files(raw_files.read_whole_files(spark, trees["songs"], files=files["songs"])).drop("record").write.parquet(stage)
+    documents = raw_files.read_whole_files(spark, trees["songs"], files=files.where("tree = 'songs'"))
+    intake.sort_song_files(documents).drop("record").write.parquet(stage)
     songs = spark.read.parquet(stage)
 
     for name, items, keys in (("event", events, ["file_path", "line_number"]), ("song", songs, ["file_path"])):
@@ -112,7 +113,7 @@ def _add_run(wh: Warehouse, journal: Journal, run: int, files: dict[str, list[st
     new = {t: rows.where(F.col(RUN) == run) for t, rows in staged.items()}
     # New events pair with all songs known by now, and earlier events with the new songs.
     plays = star.fact_songplays(new["log_data"], staged["song_data"].where(F.col(RUN) <= run))
-    if files["songs"] and run > 1:
+    if run > 1 and not new["song_data"].isEmpty():
         earlier = staged["log_data"].where(F.col(RUN) < run)
         plays = plays.unionByName(star.fact_songplays(earlier, new["song_data"]))
     replace_run(wh, "fact_songplays", run, plays)
@@ -123,20 +124,21 @@ def _add_run(wh: Warehouse, journal: Journal, run: int, files: dict[str, list[st
 
 
 def load_new_files(
-    wh: Warehouse, event_tree: str, song_tree: str, paths: Sequence[str], journal: str, files_per_run: int = FILES_PER_RUN
+    wh: Warehouse, event_tree: str, song_tree: str, paths: Sequence[str], journal: str, files_per_run: int | None = None
 ) -> int:
     """Add all files of both trees that no run has taken yet; return the number of runs it took.
 
     ``wh`` has the tables of ``create_run_tables``, and ``journal`` is a folder that only loads
     of this warehouse use. One call at a time may run. Whatever the order in which files arrive
     and runs take them, the tables end up with the rows of one load of everything. A file
-    counts by its path: one that changes after it was taken isn't read again.
+    counts by its path: one that changes after it was taken isn't read again. A run takes all new
+    files, or ``files_per_run`` of them at most, so that less has to be repeated after a stop.
     """
     book, trees, runs = Journal(wh.spark, journal), {"events": event_tree, "songs": song_tree}, 0
     while True:
         run = book.next_run()
         files = _take_files(book, run, trees, files_per_run)
-        if not any(files.values()):
+        if files.isEmpty():
             return runs
         _add_run(wh, book, run, files, trees, paths)
         book.write("finished", run, wh.spark.range(1))

@@ -97,21 +97,14 @@ def _sorted(parsed: DataFrame, rules: list[typed_load.ColumnRule]) -> DataFrame:
 def account_for_files(spark: SparkSession, event_tree: str, song_tree: str, paths: Sequence[str]) -> DataFrame:
     """How many items of every file of both trees have each outcome; they add up to ``items``.
 
-    Files without any line are listed with no items, and an empty song file is one blank item.
+    Files without any line are listed with no items, and a song file is one item, if only an empty one.
     """
+    columns = ["tree", "file_path", "items", *OUTCOMES]
     lines = sort_event_lines(raw_files.read_event_lines(spark, event_tree, names="*"), paths)
-    songs = sort_song_files(raw_files.read_whole_files(spark, song_tree, names="*"))
-    accounts = []
-    for tree, root, items in (("events", event_tree, lines), ("songs", song_tree, songs)):
-        counts = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
-        found = items.groupBy("file_path").agg(F.count("*").alias("items"), *counts)
-        files = raw_files.list_files(spark, root).select("file_path").join(found, "file_path", "left")
-        zero = {c: F.coalesce(c, F.lit(0)) for c in ("items", *OUTCOMES)}
-        if tree == "songs":
-            # Spark gives no row for a file without a byte.
-            empty, named = F.col("items").isNull(), F.col("file_path").endswith(".json")
-            zero |= {"items": F.coalesce("items", F.lit(1))}
-            zero |= {"blank": F.when(empty & named, 1).otherwise(zero["blank"])}
-            zero |= {"ignored": F.when(empty & ~named, 1).otherwise(zero["ignored"])}
-        accounts.append(files.select(F.lit(tree).alias("tree"), "file_path", *[c.cast("long").alias(n) for n, c in zero.items()]))
-    return accounts[0].unionByName(accounts[1])
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
+    found = lines.groupBy("file_path").agg(F.count("*").alias("items"), *counts)
+    events = raw_files.list_files(spark, event_tree).join(found, "file_path", "left").withColumn("tree", F.lit("events"))
+    songs = sort_song_files(raw_files.read_whole_files(spark, song_tree, suffix=""))
+    flags = [(F.col("outcome") == name).cast("long").alias(name) for name in OUTCOMES]
+    songs = songs.select(F.lit("songs").alias("tree"), "file_path", F.lit(1).cast("long").alias("items"), *flags)
+    return events.select(columns).fillna(0).unionByName(songs)

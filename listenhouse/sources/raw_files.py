@@ -3,10 +3,10 @@
 An event tree holds JSON-lines files named ``<year>-<month>-<day>-events.json`` at
 any depth; a song tree holds one JSON document per file, possibly pretty-printed.
 Only names ending in ``.json`` are read (``.json.tmp``, ``.txt`` and the like are
-ignored). Spark's readers pass over files and folders whose names start with ``_`` or ``.``;
-these are looked up and read as well. Event files are read line by line in splits, so one
-large file feeds many tasks; lines get their 1-based numbers from the line counts of the
-splits before them. Song files are read whole, one row per file.
+ignored), those of files and folders that start with ``_`` or ``.`` as well. Event files are
+read line by line in splits, so one large file feeds many tasks; lines get their 1-based
+numbers from the line counts of the splits before them. Song files are small and many: tasks
+list their folders and read them whole, one row per file, and the driver sees no names.
 
 Validity is strict JSON: exactly one value, no ``NaN``, single quotes, trailing
 commas, leading zeros or duplicate keys. Instead of stopping at the first bad line
@@ -21,12 +21,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listenhouse.functions.pyhelpers import document_reason_udf, file_bodies, file_lines
+from listenhouse.functions.pyhelpers import document_reason_udf, file_bodies, file_lines, folder_content
 from listenhouse.schemas import FILE_DATE_COLUMNS
 from listenhouse.workspace import fresh_location, is_passed_over, passed_over, qualified
 
@@ -53,8 +52,44 @@ def _glob_literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def _read_text(spark: SparkSession, tree: str, whole: bool, names: str, files: Sequence[str] | None) -> DataFrame:
-    """``(file_path, split_start, value)`` of the files below ``tree`` that fit ``names``, or of ``files`` alone."""
+FOLDERS_AT_ONCE = 32
+"""From so many folders of one depth on, each is listed with all below it."""
+FILES_PER_TASK = 2000
+
+
+def list_files(spark: SparkSession, tree: str, suffix: str = "") -> DataFrame:
+    """``(file_path, path)`` of every file below ``tree`` whose name ends in ``suffix``; no content is read.
+
+    Tasks list the folders, and the names are stored, so they don't pass through the driver.
+    """
+    stored = fresh_location(spark, "names")
+    folders, levels, recursive = spark.createDataFrame([(qualified(spark, tree),)], "path string"), [], False
+    while not recursive and (number := folders.count()):
+        recursive = number >= FOLDERS_AT_ONCE
+        level = f"{stored}/{len(levels)}"
+        tasks = folders.repartition(min(number, 1000))
+        tasks.mapInPandas(folder_content(recursive), "path string, is_folder boolean").write.parquet(level)
+        levels.append(level)
+        folders = spark.read.parquet(level).where("is_folder")
+    found = spark.read.schema("path string, is_folder boolean").parquet(*levels).where(~F.col("is_folder") & F.col("path").endswith(suffix))
+    return found.select(below_tree(spark, tree, F.col("path")).alias("file_path"), "path")
+
+
+def read_whole_files(spark: SparkSession, tree: str, suffix: str = ".json", files: DataFrame | None = None) -> DataFrame:
+    """``(file_path, body)`` per file of ``list_files``, or per row of ``files``, some of its result."""
+    files = list_files(spark, tree, suffix) if files is None else files
+    tasks = max(spark.sparkContext.defaultParallelism, -(-files.count() // FILES_PER_TASK))
+    bodies = files.select("path").repartition(tasks).mapInPandas(file_bodies, "path string, value binary")
+    return bodies.select(below_tree(spark, tree, F.col("path")).alias("file_path"), F.col("value").cast("string").alias("body"))
+
+
+def read_event_lines(
+    spark: SparkSession, tree: str, names: str = "*.json", files: Sequence[str] | None = None
+) -> DataFrame:
+    """``(file_path, split_start, line)`` for every line of every event file below ``tree``.
+
+    ``split_start`` is the byte at which the line's split of the file begins.
+    """
     if files is None:
         folders, hidden = passed_over(spark, tree)
         roots = [_glob_literal(p) for p in (qualified(spark, tree), *folders)]
@@ -62,50 +97,21 @@ def _read_text(spark: SparkSession, tree: str, whole: bool, names: str, files: S
     else:
         hidden = [p for p in files if is_passed_over(p.rsplit("/", 1)[-1])]
         roots = [_glob_literal(p) for p in files if not is_passed_over(p.rsplit("/", 1)[-1])]
-    columns = ["file_path", "split_start", "value"]
-    found = spark.createDataFrame([], "file_path string, split_start long, value string")
+    columns = ["file_path", "split_start", "line"]
+    found = spark.createDataFrame([], "file_path string, split_start long, line string")
     if roots:
-        reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=names)
-        text = reader.text(roots, wholetext=True) if whole else reader.text(roots, lineSep="\n")
+        text = spark.read.options(recursiveFileLookup="true", pathGlobFilter=names).text(roots, lineSep="\n")
         found = text.select(
-            relative_path(spark, tree).alias("file_path"), F.col("_metadata.file_block_start").alias("split_start"), "value"
+            relative_path(spark, tree).alias("file_path"), F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line")
         )
     if hidden:
         paths = spark.createDataFrame([(p,) for p in hidden], "path string").repartition(min(len(hidden), 1000))
-        rows = paths.mapInPandas(file_bodies if whole else file_lines, "path string, value string")
-        rows = rows.select(below_tree(spark, tree, F.col("path")).alias("file_path"), F.lit(0).cast("long").alias("split_start"), "value")
+        rows = paths.mapInPandas(file_lines, "path string, line string")
+        rows = rows.select(below_tree(spark, tree, F.col("path")).alias("file_path"), F.lit(0).cast("long").alias("split_start"), "line")
         found = found.unionByName(rows) if roots else rows
     return found.select(columns)
 
 
-def list_files(spark: SparkSession, tree: str) -> DataFrame:
-    """``(file_path, path)`` of every file below ``tree``, whatever its name or size; no content is read.
-
-    The names pass through Spark's driver, which lists the files of every scan anyway.
-    """
-    folders, hidden = passed_over(spark, tree)
-    roots = [_glob_literal(p) for p in (qualified(spark, tree), *folders)]
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
-    found = [unquote(name) for name in scan.inputFiles()] + hidden
-    listed = spark.createDataFrame([(re.sub("^file:/+", "file:/", p),) for p in found], "path string")
-    return listed.select(below_tree(spark, tree, F.col("path")).alias("file_path"), "path")
-
-
-def read_whole_files(spark: SparkSession, tree: str, names: str = "*.json", files: Sequence[str] | None = None) -> DataFrame:
-    """``(file_path, body)`` per ``.json`` file below ``tree``."""
-    return _read_text(spark, tree, True, names, files).select("file_path", F.col("value").alias("body"))
-
-
-def read_event_lines(
-    spark: SparkSession, tree: str, names: str = "*.json", files: Sequence[str] | None = None
-) -> DataFrame:
-    """``(file_path, split_start, line)`` for every line of every event file below ``tree``.
-
-    ``split_start`` is the byte at which the line's split of the file begins.
-    """
-    return _read_text(spark, tree, False, names, files).withColumnRenamed("value", "line")
-
-
 def number_lines(lines: DataFrame) -> DataFrame:
     """Replace ``split_start`` by ``line_number`` in the result of ``read_event_lines``.
 
@@ -142,7 +148,7 @@ def event_lines_of(files: DataFrame) -> DataFrame:
 
 
 def read_song_files(spark: SparkSession, tree: str) -> DataFrame:
-    """``(file_path, body)`` for every song file below ``tree``; zero-byte files are skipped."""
+    """``(file_path, body)`` for every song file below ``tree``."""
     return read_whole_files(spark, tree)
 
 

@@ -406,3 +406,14 @@ def test_schema_drift(spark, trees, raw_tables):
             want.append((tree, key, kind, len(found), key in loaded, *ends))
     assert {"missing", "null", "object"} <= {row[2] for row in want}
     assert bag(drift.raw_schema_drift(spark, *trees, schemas.DEFAULT_EVENT_PATHS).collect()) == bag(want)
+
+
+def test_many_small_song_files_share_tasks(spark, tmp_path):
+    bodies = {f"song_data/{i % 40}/{'_' * (i % 7 == 0)}{i}.json": f'{{"year": {i}}}' * (i % 5 > 0) for i in range(400)}
+    for name, body in bodies.items():
+        write_file(str(tmp_path), name, body)
+    write_file(str(tmp_path), "song_data/top.json", "[]")
+    write_file(str(tmp_path), "song_data/1/notes.txt", "not a song")
+    files = raw_files.read_song_files(spark, f"{tmp_path}/song_data")
+    assert {tuple(r) for r in files.collect()} == {*bodies.items(), ("song_data/top.json", "[]")}
+    assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
