@@ -119,3 +119,33 @@ def test_tree_streams_survive_restart(spark, sf, tmp_path):
     assert bag(spark_rows(wh.table("log_data"))) == bag(spark_rows(raw.load_events(spark, batch_out, paths)))
     assert os.path.isdir(os.path.join(out, "_spark_metadata"))
 
+
+
+def test_song_streams_take_each_file_once(spark, tmp_path):
+    tree = tmp_path / "root" / "song_data"
+    # Made up for the test: songs of which some are broken, blank or have a value that doesn't fit.
+    bodies = {f"{i % 3}/{i}.json": f'{{"song_id": "S{i}", "title": "T",\n "year": {i}}}' for i in range(20)}
+    bodies |= {"0/bad.json": "{", "1/blank.json": " ", "2/year.json": '{"song_id": "S", "year": "soon"}', "2/two.json": "{} {}"}
+    out, q, ckpt = str(tmp_path / "out"), str(tmp_path / "q"), str(tmp_path / "ckpt")
+    ql, qp = str(tmp_path / "ql"), str(tmp_path / "qp")
+    wh = Warehouse.fresh(spark)
+    wh.create_tables(tables=["song_data"])
+    names = sorted(bodies)
+    for wave in (names[::2], names[1::2]):
+        for name in wave:
+            (tree / name).parent.mkdir(parents=True, exist_ok=True)
+            (tree / name).write_text(bodies[name])
+        for queries in (
+            jobs.compact_songs(spark, str(tree), out, q, f"{ckpt}/c", files_per_batch=5),
+            jobs.load_songs(spark, str(tree), wh.name("song_data"), ql, qp, f"{ckpt}/l", files_per_batch=5),
+        ):
+            jobs.await_all(queries)
+            sources = [(s["description"], p["numInputRows"]) for x in queries for p in x.recentProgress for s in p["sources"]]
+            assert sum(rows for source, rows in sources if source.endswith("/song_data]")) == len(wave)
+    batch_out, bq, bl = (str(tmp_path / name) for name in ("batch", "bq", "bl"))
+    raw.compact_songs(spark, str(tree), batch_out, bq, load_quarantine=bl)
+    found, expected = (sorted(r.record for r in compaction.read_records(spark, path).collect()) for path in (out, batch_out))
+    assert found == expected and len(found) == 21
+    assert bag(spark_rows(wh.table("song_data"))) == bag(spark_rows(raw.load_songs(spark, batch_out)))
+    for streamed, batch in ((q, bq), (ql, bq), (qp, bl)):
+        assert bag(spark_rows(spark.read.parquet(streamed))) == bag(spark_rows(spark.read.parquet(batch)))
