@@ -22,12 +22,13 @@ import re
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenhouse.functions.pyhelpers import document_reason_udf, file_bodies, file_lines, folder_content
 from listenhouse.schemas import FILE_DATE_COLUMNS
-from listenhouse.workspace import fresh_location, is_passed_over, passed_over, qualified
+from listenhouse.workspace import fresh_location, is_passed_over, passed_over, path_exists, qualified
 
 EVENT_FILE_SUFFIX = "-events.json"
 
@@ -61,7 +62,10 @@ def list_files(spark: SparkSession, tree: str, suffix: str = "") -> DataFrame:
     """``(file_path, path)`` of every file below ``tree`` whose name ends in ``suffix``; no content is read.
 
     Tasks list the folders, and the names are stored, so they don't pass through the driver.
+    A missing ``tree`` is an error, as for Spark's readers.
     """
+    if not path_exists(spark, tree):
+        raise AnalysisException(f"Path does not exist: {tree}")
     stored = fresh_location(spark, "names")
     folders, levels, recursive = spark.createDataFrame([(qualified(spark, tree),)], "path string"), [], False
     while not recursive and (number := folders.count()):
