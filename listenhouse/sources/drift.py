@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from listenhouse import schemas
 from listenhouse.sources import raw_files, typed_load
+from listenhouse.workspace import checkpoint_root
 
 
 def _json_type(value: Column) -> Column:
@@ -29,13 +30,18 @@ def key_types(objects: DataFrame, loaded: Sequence[str]) -> DataFrame:
 
     ``objects`` has ``_v``, an object, and ``file_date``, a text or NULL. ``loaded`` names the
     keys that a load takes; they also get a row of type ``missing`` for the objects without
-    them. All is counted per file date first, so only those counts are compared.
+    them. All is counted per file date first, in one pass over ``objects``, so only those counts
+    are compared.
     """
-    keys = F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("key_name", "value")
-    found = objects.select("file_date", keys).groupBy("file_date", "key_name", _json_type(F.col("value")).alias("json_type"))
-    found = found.agg(F.count("*").alias("records"))
+    checkpoint_root(objects.sparkSession)
+    keys = F.map_entries(F.try_variant_get("_v", "$", "map<string,variant>"))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+    # An entry without a key counts the object itself.
+    entries = objects.select("file_date", F.inline(F.concat(keys, itself)).alias("key_name", "value"))
+    counts = entries.groupBy("file_date", "key_name", _json_type(F.col("value")).alias("json_type")).agg(F.count("*").alias("records")).checkpoint()
+    found = counts.where("key_name IS NOT NULL")
     wanted = F.explode(F.array(*map(F.lit, loaded))).alias("key_name")
-    expected = objects.groupBy("file_date").agg(F.count("*").alias("records")).select("file_date", wanted, "records")
+    expected = counts.where("key_name IS NULL").select("file_date", wanted, "records")
     present = found.where(F.col("key_name").isin(*loaded)).withColumn("records", -F.col("records")).select(*expected.columns)
     missing = expected.union(present).groupBy("file_date", "key_name").agg(F.sum("records").alias("records")).where("records > 0")
     return (

@@ -417,3 +417,25 @@ def test_many_small_song_files_share_tasks(spark, tmp_path):
     files = raw_files.read_song_files(spark, f"{tmp_path}/song_data")
     assert {tuple(r) for r in files.collect()} == {*bodies.items(), ("song_data/top.json", "[]")}
     assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_schema_drift_reads_each_object_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = spark.createDataFrame([("2025-12-01", '{"a": 1, "b": "x"}'), ("2025-12-02", '{"b": null}'), (None, "{}")], "file_date string, text string")
+    objects = texts.mapInPandas(counted, texts.schema).selectExpr("file_date", "parse_json(text) AS _v")
+    got = drift.key_types(objects, ["a"]).select("key_name", "json_type", "records", "first_date", "last_date", "loaded").collect()
+    assert bag(got) == bag(
+        [
+            ("a", "number", 1, "2025-12-01", "2025-12-01", True),
+            ("a", "missing", 2, "2025-12-02", "2025-12-02", True),
+            ("b", "string", 1, "2025-12-01", "2025-12-01", False),
+            ("b", "null", 1, "2025-12-02", "2025-12-02", False),
+        ]
+    )
+    assert read.value == 3
