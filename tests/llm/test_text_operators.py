@@ -265,7 +265,28 @@ def test_attention_model_learns_from_whole_texts(docs, rows):
         np.add.at(counts, encoded(BYTE_BPE, text, 50256), 1)
     expected = attention.make_classes(counts)
     classes, weights = lm_scoring.fit(docs, BYTE_BPE, 50256, rounds=1)
-    assert (classes.of == expected.of).all() and np.allclose(classes.share, expected.share) and np.isfinite(weights).all()
+    assert (classes.of == expected.of).all() and np.allclose(classes.odds, expected.odds) and np.isfinite(weights).all()
+    assert all((getattr(classes, name) == getattr(expected, name)).all() for name in ("start", "forks", "turns"))
+
+
+def test_context_decides_about_every_single_id():
+    # Made up: each of 200 equally frequent ids is always followed by the same one, often of a class with others.
+    text = np.arange(60_001) * 7 % 200
+    classes = attention.make_classes(np.bincount(text).astype(float))
+    of = classes.of[text]
+    pairs = np.bincount(of[:-1] * attention.CLASSES + of[1:], minlength=attention.CLASSES**2).reshape(attention.CLASSES, -1)
+    start = attention.first_weights(pairs, classes)
+    weights, uses = attention.train(start, classes, attention.training_windows([text[1:]], text[0]))
+    assert uses[attention.ROWS : attention.ROWS + 200].sum() == uses[0] == 60_000
+
+    ids = np.stack([np.full(200, 150), np.arange(200)], axis=1).ravel()
+    for vector in (start, weights):
+        chances = np.exp(attention.log_probabilities(vector, classes, ids, np.arange(0, 401, 2))[1::2])
+        assert chances.sum() == pytest.approx(1, abs=1e-4)
+    members = np.bincount(classes.of)[classes.of]
+    found = attention.log_probabilities(weights, classes, text[:2001], np.array([0, 2001]))[1:]
+    shared = members[text[1:2001]] > 1
+    assert shared.sum() > 1000 and found[shared].mean() > -np.log(members[text[1:2001]][shared]).mean() / 2
 
 
 def test_training_windows_predict_every_class_once():
